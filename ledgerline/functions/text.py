@@ -93,7 +93,7 @@ def make_date(y: Column, m: Column, d: Column) -> Column:
     """Calendar date from parts; null for impossible dates."""
     ok = y.between(1, 9999) & m.between(1, 12) & d.between(1, 31)
     text = F.format_string("%04d-%02d-%02d", y.cast("int"), m.cast("int"), d.cast("int"))
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_dmy(text: Column, sep: str = "-") -> Column:
