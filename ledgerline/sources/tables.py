@@ -79,6 +79,9 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        # Stored instants are UTC and business days are UTC days; pin the
+        # session zone so date and time formatting agree with the data.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
