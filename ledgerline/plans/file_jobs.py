@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import files as Fs
 from ..operators import reports as R
+from ..operators.reconcile import reconcile
 from ..session import scratch_dir
 from ..sources.tables import Tables
 from . import store
@@ -222,3 +223,15 @@ SELECT account_id,
        'India' AS location, 'GEN-001' AS project_code, path AS attachment
 FROM fileable WHERE fileable
 """
+
+
+def reconcile_files(t: Tables, out: str, now=NOW) -> DataFrame:
+    """Match folders to the ledger; writes the next ledger version and returns file outcomes."""
+    outcomes, nxt = reconcile(inventory(t), t.ledger, now)
+    written = store.write_table(outcomes, f"{out}/outcomes")
+    store.write_table(nxt, f"{out}/ledger")
+    return written
+
+
+def reconcile_files_job(spark: SparkSession, root: str) -> DataFrame:
+    return reconcile_files(Tables(spark, root), scratch_dir(spark, "reconcile"))

@@ -85,5 +85,12 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            override = self.__dict__.get("overrides", {}).get(name)
+            return override if override is not None else read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+    def replace(self, **tables: DataFrame) -> "Tables":
+        """A view of the same folder with some tables replaced (e.g. a newer ledger)."""
+        out = Tables(self.spark, self.root)
+        out.overrides = {**self.__dict__.get("overrides", {}), **tables}
+        return out
