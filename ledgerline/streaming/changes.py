@@ -40,13 +40,16 @@ def _writer(ledger: DataFrame, out: str, now: dt.datetime):
 
 def run_ledger_changes(spark: SparkSession, source: str, ledger: DataFrame, out: str,
                        checkpoint: str, now: dt.datetime, name_filter: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       recursive: bool = True) -> DataFrame:
     """Apply every available change file under ``source``; return the newest ledger version."""
     reader = spark.readStream.schema(SCHEMAS["ledger_changes"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     query = (reader.parquet(source).writeStream.foreachBatch(_writer(ledger, out, now))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
