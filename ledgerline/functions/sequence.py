@@ -12,8 +12,11 @@ many tasks:
    over that small table;
 4. join the offsets back (broadcast when the offsets table is proven small).
 
-The order keys must make the order total (end with a unique column), so the
-numbering is deterministic and a recomputed task gives the same numbers.
+The order keys must make the order total (end with a unique column). The
+tagged rows are checkpointed before they are counted and joined: the range
+partitioner's bounds come from a sample, and two separately planned
+exchanges could sample differently, so both branches must read one
+materialized tagging.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_dir
 from .broadcast import bounded_broadcast
 
 _PID = "__seq_pid"
@@ -36,10 +40,12 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*(F.col(c) for c in within), *(F.col(c) if isinstance(c, str) else c for c in order)]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    work_dir(spark)
     tagged = (ranged
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_IDX, F.monotonically_increasing_id()
-                          - F.col(_PID).cast("long") * F.lit(1 << 33)))
+                          - F.col(_PID).cast("long") * F.lit(1 << 33))
+              .checkpoint())
     counts = tagged.groupBy(_PID, *within).agg(
         F.count(F.lit(1)).alias("__seq_n"), F.min(_IDX).alias("__seq_first"))
     before = Window.partitionBy(*within).orderBy(_PID).rowsBetween(
