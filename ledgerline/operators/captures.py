@@ -269,13 +269,22 @@ def advance_cursors(cursors: DataFrame, new_files: DataFrame, run_started: dt.da
 
 
 def cursor_lag(cursors: DataFrame, cards: DataFrame, normalized: DataFrame) -> DataFrame:
-    """Per cursor: newest listed order and the number of listed orders at or after the mark."""
+    """Per cursor: newest listed order and the number of listed orders at or after the mark.
+
+    The cards carry the (small) cursor mark to their rows and are then
+    aggregated per (account, merchant) with partial aggregation, so an
+    account with many cards is reduced map-side; cursors without cards are
+    added back by the final join.
+    """
     listed = cards.select("capture_id", "position", "account_id", "merchant").join(
         normalized.select("capture_id", "position", "listed_at"), ["capture_id", "position"])
-    cur = cursors.distinct().withColumn(
-        "__mark", F.to_timestamp_ntz(F.date_format("last_fetched_at",
-                                                   "yyyy-MM-dd HH:mm:ss.SSSSSS")))
-    joined = cur.join(listed, ["account_id", "merchant"], "left")
-    return (joined.groupBy("account_id", "merchant", "last_fetched_at")
-            .agg(F.max("listed_at").alias("newest_listed"),
-                 F.count(F.when(F.col("listed_at") >= F.col("__mark"), True)).alias("pending")))
+    cur = cursors.distinct()
+    marks = cur.select("account_id", "merchant", F.to_timestamp_ntz(F.date_format(
+        "last_fetched_at", "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias("__mark"))
+    per_pair = (listed.join(marks, ["account_id", "merchant"])
+                .groupBy("account_id", "merchant")
+                .agg(F.max("listed_at").alias("newest_listed"),
+                     F.count(F.when(F.col("listed_at") >= F.col("__mark"), True)).alias("pending")))
+    return (cur.join(per_pair, ["account_id", "merchant"], "left")
+            .select("account_id", "merchant", "last_fetched_at", "newest_listed",
+                    F.coalesce(F.col("pending"), F.lit(0)).alias("pending")))

@@ -84,3 +84,22 @@ def test_dedupe_keeps_first_card(spark):
                                         "captured_at timestamp, position int, short_id string, "
                                         "amount_text string, date_text string, text_sample string")
     assert sorted(r.text_sample for r in C.dedupe_listings(cards).collect()) == ["b", "c"]
+
+
+def test_cursor_lag_counts_cards_at_or_after_the_mark(spark):
+    cards = spark.createDataFrame(
+        [(1, 0, 7, "Blinkit"), (1, 1, 7, "Blinkit"), (1, 2, 7, "Blinkit"), (2, 0, 8, "Blinkit")],
+        "capture_id bigint, position int, account_id bigint, merchant string")
+    normalized = spark.createDataFrame(
+        [(1, 0, dt.datetime(2026, 5, 14, 14, 30)), (1, 1, dt.datetime(2026, 5, 14, 14, 29)),
+         (1, 2, None), (2, 0, dt.datetime(2026, 1, 1))],
+        "capture_id bigint, position int, listed_at timestamp_ntz")
+    cursors = spark.createDataFrame(
+        [(7, "Blinkit", dt.datetime(2026, 5, 14, 14, 30), None),
+         (9, "Blinkit", dt.datetime(2026, 5, 1), None)], SCHEMA_CURSORS)
+    got = {r.account_id: (r.newest_listed, r.pending)
+           for r in C.cursor_lag(cursors, cards, normalized).collect()}
+    assert got == {7: (dt.datetime(2026, 5, 14, 14, 30), 1), 9: (None, 0)}
+
+
+SCHEMA_CURSORS = "account_id bigint, merchant string, last_fetched_at timestamp, last_order_id string"
