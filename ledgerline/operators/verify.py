@@ -15,11 +15,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.broadcast import bounded_broadcast
 from ..functions.sequence import number_rows
 from ..functions.text import MONEY, TOTAL, parse_dmy, to_money
 
 TOLERANCE = Decimal("1.00")
+# A policy has one row per receipt type; beyond this size it is joined, not broadcast.
+MAX_POLICY_ROWS = 10_000
 FALLBACK_TYPE = "snacks"
 
 
@@ -97,11 +98,16 @@ def with_policy(df: DataFrame, policy: DataFrame, raw: str = "raw_amount",
     caps it); between ``exact_max`` and ``limit_min`` the amount is capped.
     The policy is a small configuration table, broadcast after a size check.
     """
-    types = bounded_broadcast(policy.select(F.col("receipt_type").alias("__ptype")).distinct())
+    small = policy.limit(MAX_POLICY_ROWS + 1).count() <= MAX_POLICY_ROWS
+
+    def ship(d: DataFrame) -> DataFrame:
+        return F.broadcast(d) if small else d
+
+    types = ship(policy.select(F.col("receipt_type").alias("__ptype")).distinct())
     keyed = (df.join(types, F.col(rtype) == F.col("__ptype"), "left")
              .withColumn("__pkey", F.coalesce(F.col("__ptype"), F.lit(fallback)))
              .drop("__ptype"))
-    rules = bounded_broadcast(policy.select(
+    rules = ship(policy.select(
         F.col("receipt_type").alias("__pkey"), F.col("exact_max").alias("__pmax"),
         F.col("limit_min").alias("__pmin"), F.col("over_limit_action").alias("__pact")))
     joined = keyed.join(rules, "__pkey", "left")
