@@ -17,7 +17,7 @@ from ..operators import files as Fs
 from ..operators import ledger as L
 from ..operators import verify as V
 from ..operators.reconcile import reconcile
-from ..session import scratch_dir
+from ..session import scratch_dir, work_dir
 from ..sources.tables import Tables
 from . import store
 from .fetch_jobs import ingest_orders, new_downloads
@@ -55,7 +55,8 @@ def stage_summary(reconciled: DataFrame, missing: DataFrame, new: DataFrame,
 
 def stage_summary_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    files = inventory(t)
+    work_dir(spark)
+    files = inventory(t).checkpoint()
     outcomes, _ = reconcile(files, t.ledger, NOW)
     parse_outcomes, _ = parse_pending(t.ledger, files, t.invoice_pages, AS_OF, NOW)
     return stage_summary(outcomes, Fs.find_missing_files(t.ledger, files), new_downloads(t),
@@ -65,7 +66,8 @@ def stage_summary_job(spark: SparkSession, root: str) -> DataFrame:
 def run_receipt_batch(t: Tables, out: str, run_id: str = "run-0001",
                       use_decisions: bool = True) -> DataFrame:
     """Run every batch stage under ``out``; return the final status counts."""
-    files = inventory(t)
+    # Hash the stored files once; every stage joins on this inventory.
+    files = store.write_table(inventory(t), f"{out}/00-inventory")
     rec, led1 = reconcile(files, t.ledger, NOW)
     store.write_table(rec, f"{out}/10-reconcile/outcomes")
     led1 = store.write_table(led1, f"{out}/10-reconcile/ledger")
