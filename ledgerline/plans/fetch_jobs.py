@@ -227,3 +227,70 @@ def ingest_orders(t: Tables, out: str, now: dt.datetime = NOW, ref_year: int = R
 def ingest_orders_job(spark: SparkSession, root: str) -> DataFrame:
     changed, _ = ingest_orders(Tables(spark, root), scratch_dir(spark, "ingest"))
     return changed
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+
+_FLAGS = r"""
+flags AS (
+  SELECT capture_id, account_id,
+    coalesce(contains(text, 'India''s last minute app') OR contains(text, 'Log in or Sign up')
+             OR contains(text, 'Enter OTP') OR contains(text, 'Verify'), false) AS login_wall,
+    coalesce(contains(lower(text), 'provide your delivery location')
+             OR contains(lower(text), 'change location'), false) AS location_prompt,
+    coalesce(contains(lower(text), 'order summary') OR contains(lower(text), 'download invoice')
+             OR contains(lower(text), 'bill total') OR contains(lower(text), 'item(s) in this order'),
+             false) AS order_detail,
+    coalesce(contains(url, 'grocer.example') AND contains(url, '/account/orders'), false)
+      AS list_url,
+    coalesce(contains(lower(text), 'order id') OR regexp_matches(text, '\bORD[0-9]{6,}\b')
+             OR (contains(lower(text), 'my orders')
+                 AND regexp_matches(text, '(?i)\b[0-9]{1,2}\s+(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)')),
+             false) AS list_marker
+  FROM order_captures
+), classified AS (
+  SELECT capture_id, account_id, login_wall, location_prompt,
+         list_url AND NOT login_wall AND list_marker AS order_list, order_detail
+  FROM flags
+)"""
+
+CLASSIFY_CAPTURES_SQL = f"""
+WITH {_FLAGS}
+SELECT capture_id, login_wall, location_prompt, order_list, order_detail FROM classified
+"""
+
+CAPTURE_HEALTH_SQL = f"""
+WITH {_FLAGS}
+SELECT account_id, count(*) AS captures,
+       count(*) FILTER (WHERE login_wall) AS login_walls,
+       count(*) FILTER (WHERE location_prompt) AS location_prompts,
+       count(*) FILTER (WHERE order_list) AS order_lists,
+       count(*) FILTER (WHERE order_detail) AS order_details,
+       count(*) FILTER (WHERE NOT order_list AND NOT order_detail) AS unusable
+FROM classified GROUP BY account_id
+"""
+
+EXTRACT_ORDER_IDS_SQL = rf"""
+WITH {_FLAGS}, d AS (
+  SELECT c.capture_id,
+         nullif(regexp_extract(c.text, 'ORD[0-9]{{8,}}', 0), '') AS token,
+         nullif(regexp_extract(c.text, '(?i)order\s*id[:\s]+([A-Za-z0-9_-]{{6,}})', 1), '') AS label,
+         regexp_extract(regexp_extract(c.url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1),
+                        '([^/]*)/*$', 1) AS seg
+  FROM order_captures c JOIN classified k USING (capture_id) WHERE k.order_detail
+)
+SELECT capture_id,
+       coalesce(token, label, CASE WHEN regexp_full_match(seg, '[A-Za-z0-9_-]{{6,}}')
+                                    AND lower(seg) <> 'orders' THEN seg END) AS order_id,
+       CASE WHEN token IS NOT NULL THEN 'token' WHEN label IS NOT NULL THEN 'label'
+            WHEN regexp_full_match(seg, '[A-Za-z0-9_-]{{6,}}') AND lower(seg) <> 'orders'
+            THEN 'url' END AS source
+FROM d
+"""
+
+RESOLVE_CUTOFFS_SQL = """
+SELECT p.account_id, p.merchant, c.cutoff
+FROM (SELECT DISTINCT account_id, merchant FROM order_captures) p
+LEFT JOIN (SELECT account_id, merchant, max(last_fetched_at) AS cutoff FROM fetch_cursors
+           GROUP BY 1, 2) c ON c.account_id = p.account_id AND c.merchant = p.merchant
+"""

@@ -235,3 +235,15 @@ def reconcile_files(t: Tables, out: str, now=NOW) -> DataFrame:
 
 def reconcile_files_job(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_files(Tables(spark, root), scratch_dir(spark, "reconcile"))
+
+SCAN_FILES_SQL = r"""
+SELECT path,
+       TRY_CAST(regexp_extract(path, '/srv/receipts/([^/]+)/', 1) AS BIGINT) AS account_id,
+       nullif(regexp_extract(path, '/srv/receipts/[^/]+/([^/]+)/', 1), '') AS zone,
+       url_decode(regexp_extract(path, '[^/]*$', 0)) AS filename,
+       CASE WHEN contains(url_decode(regexp_extract(path, '[^/]*$', 0)), '.')
+            THEN lower(regexp_extract(url_decode(regexp_extract(path, '[^/]*$', 0)), '[^.]*$', 0))
+       END AS extension,
+       CAST(octet_length(content) AS BIGINT) AS length, sha256(content) AS sha256
+FROM stored_files
+"""

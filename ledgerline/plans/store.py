@@ -10,9 +10,6 @@ that the merge jobs return instead.
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import SCHEMAS
@@ -61,14 +58,3 @@ def latest_ledger(spark: SparkSession, base: str) -> DataFrame | None:
     if not found:
         return None
     return spark.read.schema(SCHEMAS["ledger"]).parquet(found[-1])
-
-
-def local_path(path: str) -> str:
-    """Plain file-system path of a ``file:`` URI (for tests and local runs)."""
-    parsed = urlparse(path)
-    return parsed.path if parsed.scheme in ("file", "") else path
-
-
-def ensure_parent(path: str) -> None:
-    if urlparse(path).scheme in ("", "file"):
-        os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)
