@@ -76,17 +76,22 @@ def find_missing_files(ledger: DataFrame, files: DataFrame,
     return rows.join(present, ["account_id", "filename"], "left_anti")
 
 
-def lookup_receipts(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per stored content hash: its first ledger receipt and whether it was drafted."""
-    hashes = files.select("sha256").distinct()
-    by_hash = (ledger.filter(F.col("sha256").isNotNull())
-               .groupBy("sha256")
-               .agg(F.min_by(F.struct("order_id", "status"),
-                             F.struct("created_at", "order_id")).alias("r"),
-                    F.max((F.col("status") == "drafted").cast("int")).alias("drafted")))
-    return (hashes.join(by_hash, "sha256", "left")
-            .select("sha256", F.col("r.order_id").alias("order_id"),
-                    F.col("r.status").alias("status"),
+def lookup_receipts(keys: DataFrame, ledger: DataFrame, by: str = "sha256") -> DataFrame:
+    """Per distinct key (an order id, file hash or file name): its first ledger receipt.
+
+    ``keys`` has a column named ``by``. The receipt is the ledger row with
+    that key first by (created_at, order_id); ``already_drafted`` tells
+    whether any row with the key is drafted (false on a miss). Null keys
+    match nothing.
+    """
+    wanted = keys.select(by).distinct()
+    by_key = (ledger.filter(F.col(by).isNotNull())
+              .groupBy(by)
+              .agg(F.min_by(F.struct(F.col("order_id").alias("o"), F.col("status").alias("s")),
+                            F.struct("created_at", "order_id")).alias("r"),
+                   F.max((F.col("status") == "drafted").cast("int")).alias("drafted")))
+    return (wanted.join(by_key, by, "left")
+            .select(by, F.col("r.o").alias("order_id"), F.col("r.s").alias("status"),
                     F.coalesce(F.col("drafted") == 1, F.lit(False)).alias("already_drafted")))
 
 

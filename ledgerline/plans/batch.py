@@ -64,8 +64,14 @@ def stage_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_receipt_batch(t: Tables, out: str, run_id: str = "run-0001",
-                      use_decisions: bool = True) -> DataFrame:
-    """Run every batch stage under ``out``; return the final status counts."""
+                      use_decisions: bool = True, fetch: bool = True,
+                      export: bool = True) -> DataFrame:
+    """Run every batch stage under ``out``; return the final status counts.
+
+    ``fetch=False`` skips the storefront ingest, ``export=False`` stops
+    before filing reports, and ``use_decisions=False`` verifies without
+    reviewers' answers.
+    """
     # Hash the stored files once; every stage joins on this inventory.
     files = store.write_table(inventory(t), f"{out}/00-inventory")
     rec, led1 = reconcile(files, t.ledger, NOW)
@@ -73,8 +79,11 @@ def run_receipt_batch(t: Tables, out: str, run_id: str = "run-0001",
     led1 = store.write_table(led1, f"{out}/10-reconcile/ledger")
     store.write_table(Fs.find_missing_files(t.ledger, files), f"{out}/10-reconcile/missing")
 
-    ingest_orders(t.replace(ledger=led1), f"{out}/20-fetch", NOW)
-    led2 = t.spark.read.schema(led1.schema).parquet(f"{out}/20-fetch/ledger")
+    if fetch:
+        ingest_orders(t.replace(ledger=led1), f"{out}/20-fetch", NOW)
+        led2 = t.spark.read.schema(led1.schema).parquet(f"{out}/20-fetch/ledger")
+    else:
+        led2 = led1
 
     parse_out, led3 = parse_pending(led2, files, t.invoice_pages, AS_OF, NOW)
     store.write_table(parse_out, f"{out}/30-parse/outcomes")
@@ -91,8 +100,11 @@ def run_receipt_batch(t: Tables, out: str, run_id: str = "run-0001",
     store.write_table(Fs.rename_verified(led4, files), f"{out}/50-plan/renames")
     store.write_table(Fs.plan_moves(led4, files), f"{out}/50-plan/moves")
 
-    export_reports(led4, files, f"{out}/60-export", run_id)
-    led5 = t.spark.read.schema(led4.schema).parquet(f"{out}/60-export/{run_id}/ledger")
+    if export:
+        export_reports(led4, files, f"{out}/60-export", run_id)
+        led5 = t.spark.read.schema(led4.schema).parquet(f"{out}/60-export/{run_id}/ledger")
+    else:
+        led5 = led4
     return store.write_table(L.status_counts(led5), f"{out}/70-status/counts")
 
 

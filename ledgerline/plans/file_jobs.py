@@ -34,7 +34,7 @@ def find_missing_files_job(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_receipts_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return Fs.lookup_receipts(inventory(t), t.ledger)
+    return Fs.lookup_receipts(inventory(t), t.ledger, by="sha256")
 
 
 def known_identifiers_job(spark: SparkSession, root: str) -> DataFrame:
