@@ -93,7 +93,7 @@ def extract_listings(captures: DataFrame, host: str) -> DataFrame:
     cards = F.filter(pieces, lambda p: p.rlike("(?i)^" + CARD_HEADER))
     exploded = lists.select("capture_id", "account_id", "merchant", "captured_at",
                             F.posexplode(cards).alias("position", "card"))
-    flat = F.trim(F.regexp_replace(F.col("card"), r"(?U)\s+", " "))
+    flat = F.regexp_replace(F.col("card"), r"(?U)\s+", " ")
     return (exploded
             .withColumn("short_id", F.nullif(F.regexp_extract("card", _SHORT_ID, 1), F.lit("")))
             .filter(F.col("short_id").isNotNull())

@@ -43,7 +43,7 @@ def test_cards_and_normalize(spark):
     assert got == {0: ("726", "726.67", "19 Sep, 8:56 am"), 1: ("1,247", "1,247", "14 May"),
                    3: ("2,999", "2,999.99", "29 Feb, 1:00 pm")}
     sample = cards.filter("position = 1").first().text_sample
-    assert sample == "Arrived in 1 minute ?1,247 14 May 2 items"
+    assert sample == "Arrived in 1 minute ?1,247 14 May 2 items "
     norm = {r.position: (r.listed_at, r.order_time, r.amount)
             for r in C.normalize_listings(cards, 2026).collect()}
     assert norm[0][0] == dt.datetime(2026, 9, 19, 8, 56) and norm[0][1] == "0856"
