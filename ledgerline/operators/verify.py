@@ -61,11 +61,16 @@ def flagged(ledger: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     return _parsed(ledger).filter(~_matched(tolerance))
 
 
-def review_queue(ledger: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """Unmatched parsed receipts with their difference, reason and queue position."""
-    rows = flagged(ledger, tolerance).select(
+def review_rows(ledger: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """Unmatched parsed receipts with their difference and the reason a reviewer sees."""
+    return flagged(ledger, tolerance).select(
         "order_id", "listing_amount", "pdf_amount", "created_at",
         _difference().alias("difference"), _reason().alias("reason"))
+
+
+def review_queue(ledger: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """Review rows numbered in (created_at, order_id) order over the whole queue."""
+    rows = review_rows(ledger, tolerance)
     return number_rows(rows, ["created_at", "order_id"], "queue_position").select(
         "order_id", "listing_amount", "pdf_amount", "difference", "reason",
         F.col("queue_position").cast("bigint"))
@@ -192,7 +197,7 @@ def verification_summary(decided: DataFrame) -> DataFrame:
 
 
 def review_reason_counts(queue: DataFrame) -> DataFrame:
-    """Review workload per reason category and missing-date flag."""
+    """Review workload per reason category and missing-date flag (takes ``review_rows``)."""
     reason = F.col("reason")
     date_missing = reason.endswith(" + date missing")
     category = F.when(reason.startswith("mismatch"), F.lit("mismatch")).otherwise(

@@ -53,7 +53,7 @@ def verification_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_reason_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return V.review_reason_counts(V.review_queue(_tables(spark, root).ledger))
+    return V.review_reason_counts(V.review_rows(_tables(spark, root).ledger))
 
 
 def validate_entries_job(spark: SparkSession, root: str) -> DataFrame:
