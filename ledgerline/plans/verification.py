@@ -83,25 +83,25 @@ def next_ledger(ledger: DataFrame, decided: DataFrame, now=NOW) -> DataFrame:
 def verify_receipts_auto_job(spark: SparkSession, root: str) -> DataFrame:
     """Decide parsed rows automatically; writes the next ledger version and a summary."""
     t = _tables(spark, root)
-    decided = V.verify_auto(t.ledger, t.expense_policy, AS_OF)
     run = scratch_dir(spark, "verify-auto")
-    ledger = store.write_table(next_ledger(t.ledger, decided), f"{run}/ledger")
+    # Decide once; the ledger version and the summary both read the written decisions.
+    decided = store.write_table(V.verify_auto(t.ledger, t.expense_policy, AS_OF),
+                                f"{run}/decided")
+    store.write_table(next_ledger(t.ledger, decided), f"{run}/ledger")
     store.write_table(V.verification_summary(decided), f"{run}/summary")
-    return (ledger.join(t.ledger.filter(F.col("status") == "parsed").select("order_id"), "order_id",
-                        "left_semi")
-            .select("order_id", "status", "chosen_amount", "amount_source", "date"))
+    return decided.select("order_id", "status", "chosen_amount", "amount_source", "date")
 
 
 def verify_receipts_reviewed_job(spark: SparkSession, root: str) -> DataFrame:
     """Decide parsed rows with reviewers' answers; writes the next ledger version."""
     t = _tables(spark, root)
-    decided = V.verify_reviewed(t.ledger, t.review_decisions, t.expense_policy, AS_OF)
     run = scratch_dir(spark, "verify-reviewed")
-    out = store.write_table(
-        decided.select("order_id", "status", "chosen_amount", "amount_source", "date", "reason"),
-        f"{run}/decisions")
-    store.write_table(next_ledger(t.ledger, decided), f"{run}/ledger")
-    return out
+    decided = store.write_table(
+        V.verify_reviewed(t.ledger, t.review_decisions, t.expense_policy, AS_OF),
+        f"{run}/decided")
+    store.write_table(next_ledger(t.ledger, decided.drop("reason")), f"{run}/ledger")
+    return decided.select("order_id", "status", "chosen_amount", "amount_source", "date",
+                          "reason")
 
 
 # ----------------------------------------------------------------- reference SQL (DuckDB)
