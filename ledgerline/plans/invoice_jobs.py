@@ -120,3 +120,26 @@ def merge_parsed_job(spark: SparkSession, root: str) -> DataFrame:
     results = I.parse_invoices(documents(t.invoice_pages, hashes), AS_OF)
     return store.write_table(merge_parsed(t.ledger, results),
                              f"{scratch_dir(spark, 'merge-parsed')}/ledger")
+
+
+def merchant_mismatches(ledger: DataFrame, pages: DataFrame) -> DataFrame:
+    """Receipts whose stored merchant differs from the merchant their invoice names.
+
+    Only rows with a readable invoice are compared; names are compared
+    trimmed and case-folded, with a missing ledger merchant read as Unknown.
+    A mismatch usually means a parser fallback overwrote a good listing value
+    or a receipt was filed under the wrong storefront.
+    """
+    hashes = ledger.filter(F.col("sha256").isNotNull()).select("sha256")
+    invoice = I.classify_merchants(documents(pages, hashes)).select(
+        "sha256", F.col("merchant").alias("invoice_merchant"))
+    stored = F.coalesce(F.nullif(F.trim(F.col("merchant")), F.lit("")), F.lit("Unknown"))
+    return (ledger.join(invoice, "sha256")
+            .filter(F.lower(stored) != F.lower(F.col("invoice_merchant")))
+            .select("order_id", "account_id", F.col("merchant").alias("ledger_merchant"),
+                    "invoice_merchant", "status"))
+
+
+def merchant_mismatch_report_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return merchant_mismatches(t.ledger, t.invoice_pages)

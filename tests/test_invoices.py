@@ -4,6 +4,8 @@ from decimal import Decimal
 import pytest
 
 from ledgerline.operators import invoices as I
+from ledgerline.plans.invoice_jobs import merchant_mismatches
+from ledgerline.sources.tables import SCHEMAS
 
 # Invoice texts below are made up for the tests.
 TOTAL_CASES = [
@@ -73,3 +75,16 @@ def test_parse_defaults_date(spark):
     row = I.parse_invoices(docs, dt.date(2026, 6, 1)).first()
     assert (row.merchant, row.date, row.date_defaulted, row.currency) == (
         "Zepto", dt.date(2026, 6, 1), True, "INR")
+
+
+def test_merchant_mismatches(spark):
+    t = dt.datetime(2026, 5, 1)
+    ledger = spark.createDataFrame(
+        [(oid, 1, sha, None, m, None, None, None, None, None, None, None, None, "parsed", None,
+          t, t) for oid, sha, m in [("A", "h1", " zepto "), ("B", "h2", None), ("C", "h3", "Zepto"),
+                                    ("D", None, "Zepto")]], SCHEMAS["ledger"])
+    # Invoice texts are made up for the test.
+    pages = spark.createDataFrame([("h1", 1, "Zepto invoice"), ("h2", 1, "Swiggy bill"),
+                                   ("h3", 1, "blinkit")], SCHEMAS["invoice_pages"])
+    got = {r.order_id: r.invoice_merchant for r in merchant_mismatches(ledger, pages).collect()}
+    assert got == {"B": "Swiggy", "C": "Blinkit"}
