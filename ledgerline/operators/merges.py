@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import blank_to_null, stem
@@ -131,3 +131,27 @@ def import_records(ledger: DataFrame, records: DataFrame, now: dt.datetime) -> D
         else:
             cols[c] = F.col(c)
     return j.select(*[v.alias(k) for k, v in cols.items()])
+
+
+def status_aging(ledger: DataFrame, changes: DataFrame, now: dt.datetime) -> DataFrame:
+    """Time receipts spent in each status, from the change log.
+
+    Each status change of a known receipt lasts until that receipt's next
+    status change, or until ``now``. Per status: receipts that passed
+    through it, total and average days, and the estimated 90th percentile.
+    The window is per receipt (a handful of changes each); the result is one
+    aggregate per status.
+    """
+    status_changes = (changes.filter(F.col("kind").isin(*STATUS_KINDS))
+                      .dropDuplicates(["seq"])
+                      .join(ledger.select("order_id"), "order_id", "left_semi"))
+    w = Window.partitionBy("order_id").orderBy("seq")
+    spans = status_changes.select(
+        "order_id", F.col("kind").alias("status"),
+        ((F.unix_seconds(F.coalesce(F.lead("logged_at").over(w),
+                                    F.lit(now).cast("timestamp")))
+          - F.unix_seconds("logged_at")) / 86400.0).alias("days"))
+    return (spans.groupBy("status")
+            .agg(F.count_distinct("order_id").alias("receipts"),
+                 F.sum("days").alias("total_days"), F.avg("days").alias("avg_days"),
+                 F.percentile_approx("days", 0.9, 10_000).alias("p90_days")))

@@ -34,3 +34,9 @@ def link_receipt_identities_job(spark: SparkSession, root: str) -> DataFrame:
 def double_claim_audit_job(spark: SparkSession, root: str) -> DataFrame:
     ledger = Tables(spark, root).ledger
     return double_claims(ledger, link_identities(ledger))
+
+
+def receipt_aging_by_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """How long receipts wait in each status, from the change log."""
+    t = Tables(spark, root)
+    return M.status_aging(t.ledger, t.ledger_changes, NOW)

@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import rows_of, sf
+from ledgerline.operators.merges import status_aging
 from ledgerline.plans import merge_jobs as MJ
+from ledgerline.sources.tables import SCHEMAS
 
 NOW = dt.datetime(2026, 6, 1)
 COLS = ["order_id", "status", "chosen_amount", "amount_source", "date", "filename", "draft_url",
@@ -96,3 +98,19 @@ def test_import_records_matches_sequential_upserts(spark, folder):
     cols, want = brute_force_import(root)
     got = rows_of(MJ.import_records_job(spark, root).select(*cols))
     assert got == want
+
+
+def test_status_aging_spans_until_next_change(spark):
+    t0 = dt.datetime(2026, 5, 1)
+    ledger = spark.createDataFrame(
+        [("A", 1, None, None, None, None, None, None, None, None, None, None, None, "parsed",
+          None, t0, t0)], SCHEMAS["ledger"])
+    changes = spark.createDataFrame(
+        [(1, "A", "needs_approval", None, None, None, None, None, t0),
+         (2, "A", "verified", None, None, None, None, None, t0 + dt.timedelta(days=3)),
+         (2, "A", "verified", None, None, None, None, None, t0 + dt.timedelta(days=3)),
+         (3, "A", "date", None, None, None, None, None, t0 + dt.timedelta(days=4)),
+         (4, "Z", "failed", None, None, None, None, None, t0)], SCHEMAS["ledger_changes"])
+    got = {r.status: (r.receipts, r.total_days) for r in
+           status_aging(ledger, changes, dt.datetime(2026, 5, 11)).collect()}
+    assert got == {"needs_approval": (1, 3.0), "verified": (1, 7.0)}
