@@ -1,7 +1,10 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from conftest import sf
+
 from ledgerline.operators import captures as C
 
 HOST = "grocer.example"
@@ -103,3 +106,39 @@ def test_cursor_lag_counts_cards_at_or_after_the_mark(spark):
 
 
 SCHEMA_CURSORS = "account_id bigint, merchant string, last_fetched_at timestamp, last_order_id string"
+
+
+def _cards_by_rule(captures):
+    """Order cards cut from capture text by plain string rules, independently of Spark."""
+    import re
+    header = re.compile(r"Arrived in\s+\d+\s+minutes?", re.I)
+    out = {}
+    for c in captures:
+        text = c["text"] or ""
+        starts = [m.start() for m in header.finditer(text)]
+        for pos, (a, b) in enumerate(zip(starts, starts[1:] + [len(text)])):
+            card = text[a:b]
+            head = header.match(card)
+            window = card[head.end():head.end() + 12 + 200]
+            m = re.match(r"(.{0,12}?)([0-9,]+)", window, re.S)
+            if not m:
+                continue
+            flat = re.sub(r"\s+", " ", card)
+            amount = re.search(r"(?:₹|Rs\.?|\?|£)\s*([0-9,]+(?:\.[0-9]+)?)", flat)
+            date = re.search(r"([0-9]{1,2}\s+(?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)"
+                             r"[a-z]*(?:,\s*[0-9]{1,2}:[0-9]{2}\s*(?:am|pm))?)", flat, re.I)
+            out[(c["capture_id"], pos)] = (m.group(2), amount.group(1) if amount else None,
+                                           date.group(1) if date else None, flat[:160])
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cards_match_plain_string_rules(spark, folder):
+    root = sf(folder)
+    caps = spark.read.parquet(f"{root}/order_captures.parquet")
+    lists = C.classify_captures(caps, HOST).filter("order_list").select("capture_id")
+    rows = [r.asDict() for r in caps.join(lists, "capture_id").collect()]
+    want = _cards_by_rule(rows)
+    got = {(r.capture_id, r.position): (r.short_id, r.amount_text, r.date_text, r.text_sample)
+           for r in C.extract_listings(caps, HOST).collect()}
+    assert got == want and len(got) > 100
