@@ -229,7 +229,7 @@ def ingest_orders_job(spark: SparkSession, root: str) -> DataFrame:
     return changed
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------- the same results as DuckDB SQL
 
 _FLAGS = r"""
 flags AS (

@@ -110,7 +110,7 @@ def export_reports_job(spark: SparkSession, root: str) -> DataFrame:
     return export_reports(t.ledger, inventory(t), scratch_dir(spark, "export"), "run-0001")
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------- the same results as DuckDB SQL
 
 _FILES_CTE = r"""
 files AS (

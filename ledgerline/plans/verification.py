@@ -104,7 +104,7 @@ def verify_receipts_reviewed_job(spark: SparkSession, root: str) -> DataFrame:
                           "reason")
 
 
-# ----------------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------------------------------- the same results as DuckDB SQL
 
 _AUTO_DECISIONS_SQL = """
 WITH parsed AS (
