@@ -58,3 +58,14 @@ def latest_ledger(spark: SparkSession, base: str) -> DataFrame | None:
     if not found:
         return None
     return spark.read.schema(SCHEMAS["ledger"]).parquet(found[-1])
+
+
+def batch_dir(base: str, batch_id: int) -> str:
+    """Folder of one micro-batch's output under ``base``."""
+    return f"{base.rstrip('/')}/{batch_id:012d}"
+
+
+def latest_before(spark: SparkSession, base: str, batch_id: int) -> str | None:
+    """The newest committed micro-batch folder under ``base`` older than ``batch_id``."""
+    found = [p for p in versions(spark, base) if int(p.rsplit("/", 1)[1]) < batch_id]
+    return found[-1] if found else None

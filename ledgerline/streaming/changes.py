@@ -19,22 +19,17 @@ from ..plans import store
 from ..sources.tables import SCHEMAS
 
 
-def _batch_dir(base: str, batch_id: int) -> str:
-    return f"{base}/{batch_id:012d}"
-
-
 def _writer(ledger: DataFrame, out: str, now: dt.datetime):
     def write(changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
-        if store.committed(spark, _batch_dir(f"{out}/ledger", batch_id)):
+        if store.committed(spark, store.batch_dir(f"{out}/ledger", batch_id)):
             return
-        earlier = [p for p in store.versions(spark, f"{out}/winners")
-                   if int(p.rsplit("/", 1)[1]) < batch_id]
+        previous = store.latest_before(spark, f"{out}/winners", batch_id)
         winners = change_winners(changes)
-        if earlier:
-            winners = merge_winners(spark.read.parquet(earlier[-1]), winners)
-        winners = store.write_table(winners, _batch_dir(f"{out}/winners", batch_id))
-        store.write_table(apply_winners(ledger, winners, now), _batch_dir(f"{out}/ledger", batch_id))
+        if previous:
+            winners = merge_winners(spark.read.parquet(previous), winners)
+        winners = store.write_table(winners, store.batch_dir(f"{out}/winners", batch_id))
+        store.write_table(apply_winners(ledger, winners, now), store.batch_dir(f"{out}/ledger", batch_id))
     return write
 
 
