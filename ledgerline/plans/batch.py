@@ -54,6 +54,7 @@ def stage_summary(reconciled: DataFrame, missing: DataFrame, new: DataFrame,
 
 
 def stage_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per batch stage and outcome (reconcile, fetch, parse, rename), zeros included."""
     t = Tables(spark, root)
     work_dir(spark)
     files = inventory(t).checkpoint()
@@ -109,4 +110,5 @@ def run_receipt_batch(t: Tables, out: str, run_id: str = "run-0001",
 
 
 def run_receipt_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole batch run in a fresh run folder; returns the final status counts."""
     return run_receipt_batch(Tables(spark, root), scratch_dir(spark, "batch"))

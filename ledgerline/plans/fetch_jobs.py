@@ -23,35 +23,43 @@ def cards(t: Tables) -> DataFrame:
 
 
 def classify_captures_job(spark: SparkSession, root: str) -> DataFrame:
+    """Flags per storefront capture: login wall, location prompt, order list, order detail."""
     return C.classify_captures(Tables(spark, root).order_captures, STOREFRONT_HOST)
 
 
 def capture_health_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, usable captures versus walls, prompts and unusable pages."""
     return C.capture_health(Tables(spark, root).order_captures, STOREFRONT_HOST)
 
 
 def extract_listings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order cards cut from every order-list capture, with short id, amount, date and sample."""
     return cards(Tables(spark, root))
 
 
 def normalize_listings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Typed order cards: listing time, date, HHMM and amount."""
     return C.normalize_listings(cards(Tables(spark, root)), REF_YEAR)
 
 
 def extract_order_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order id of every order-detail capture and where it was found."""
     return C.extract_order_ids(Tables(spark, root).order_captures)
 
 
 def dedupe_listings_job(spark: SparkSession, root: str) -> DataFrame:
+    """The first card per account, short id and date text across overlapping captures."""
     return C.dedupe_listings(cards(Tables(spark, root)))
 
 
 def resolve_cutoffs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch cutoff per account and merchant from the stored cursors."""
     t = Tables(spark, root)
     return C.resolve_cutoffs(t.order_captures, t.fetch_cursors)
 
 
 def filter_listings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cards at or after their account's cutoff and not on a weekend."""
     t = Tables(spark, root)
     c = cards(t)
     return C.filter_listings(c, C.normalize_listings(c, REF_YEAR),
@@ -67,6 +75,7 @@ def new_downloads(t: Tables, now: dt.datetime = NOW) -> DataFrame:
 
 
 def drop_known_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice downloads not yet known to the ledger or the folders, one per new id."""
     return new_downloads(Tables(spark, root))
 
 
@@ -84,6 +93,7 @@ def advance_cursors_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cursor_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch cursor: newest listed order and how many listed orders lie after the mark."""
     t = Tables(spark, root)
     kept = C.dedupe_listings(cards(t))
     return C.cursor_lag(t.fetch_cursors, kept, C.normalize_listings(kept, REF_YEAR))
@@ -120,6 +130,7 @@ def plan_download_names(new: DataFrame, normalized: DataFrame, totals: DataFrame
 
 
 def plan_download_names_job(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical names planned for fresh downloads, keeping the old name on a gap or conflict."""
     t = Tables(spark, root)
     new = new_downloads(t)
     normalized = C.normalize_listings(cards(t), REF_YEAR)
@@ -181,6 +192,7 @@ def merge_fetched(ledger: DataFrame, arrivals: DataFrame, now: dt.datetime = NOW
 
 
 def merge_fetched_job(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert downloaded invoices into the ledger as fetched rows; writes the next version."""
     t = Tables(spark, root)
     nxt, changed = merge_fetched(t.ledger, arrivals_from_downloads(t.order_downloads,
                                                                    t.order_captures))
@@ -225,6 +237,7 @@ def ingest_orders(t: Tables, out: str, now: dt.datetime = NOW, ref_year: int = R
 
 
 def ingest_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Incremental storefront load; writes ledger and cursors and returns the changed ledger rows."""
     changed, _ = ingest_orders(Tables(spark, root), scratch_dir(spark, "ingest"))
     return changed
 

@@ -19,35 +19,42 @@ def inventory(t: Tables) -> DataFrame:
 
 
 def scan_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory of stored files: account, zone, decoded name, extension, size and content hash."""
     return inventory(Tables(spark, root))
 
 
 def locate_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stored file of each ledger receipt (inbox before processed), or not found."""
     t = Tables(spark, root)
     return Fs.locate_files(t.ledger, inventory(t))
 
 
 def find_missing_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger receipts whose recorded file is in none of the scanned folders of their account."""
     t = Tables(spark, root)
     return Fs.find_missing_files(t.ledger, inventory(t))
 
 
 def lookup_receipts_job(spark: SparkSession, root: str) -> DataFrame:
+    """For each stored content hash: its first ledger receipt and whether it was already drafted."""
     t = Tables(spark, root)
     return Fs.lookup_receipts(inventory(t), t.ledger, by="sha256")
 
 
 def known_identifiers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Identifiers that mark an order as already downloaded (ledger ids and names, PDF names and tokens)."""
     t = Tables(spark, root)
     return Fs.known_identifiers(t.ledger, inventory(t))
 
 
 def duplicate_content_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """File contents stored more than once, in files or ledger rows, with zones and accounts."""
     t = Tables(spark, root)
     return Fs.duplicate_contents(inventory(t), t.ledger)
 
 
 def approx_distinct_contents_per_account_job(spark: SparkSession, root: str) -> DataFrame:
+    """Files and estimated distinct contents per account folder."""
     return Fs.distinct_contents_per_account(Tables(spark, root).stored_files)
 
 
@@ -66,6 +73,7 @@ def plan_moves_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_fileable_job(spark: SparkSession, root: str) -> DataFrame:
+    """Verified receipts that can go into a report, the reason for the rest, and display defaults."""
     t = Tables(spark, root)
     return R.select_fileable(t.ledger, inventory(t)).select(
         "order_id", "account_id", "fileable", "reason", "merchant", "currency", "receipt_type",
@@ -73,12 +81,14 @@ def select_fileable_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_headers_job(spark: SparkSession, root: str) -> DataFrame:
+    """One report header per account: first merchant, date range, line count and title."""
     t = Tables(spark, root)
     fileable = R.select_fileable(t.ledger, inventory(t)).filter("fileable")
     return R.report_headers(fileable)
 
 
 def report_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered report lines per account with formatted date, amount, category and attachment."""
     t = Tables(spark, root)
     fileable = R.select_fileable(t.ledger, inventory(t)).filter("fileable")
     return R.report_lines(fileable, LOCATION, PROJECT_CODE)
@@ -106,6 +116,7 @@ def export_reports(ledger: DataFrame, files: DataFrame, out: str, run_id: str, n
 
 
 def export_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write reports for all fileable receipts and mark them drafted; returns the lines written."""
     t = Tables(spark, root)
     return export_reports(t.ledger, inventory(t), scratch_dir(spark, "export"), "run-0001")
 
@@ -234,6 +245,7 @@ def reconcile_files(t: Tables, out: str, now=NOW) -> DataFrame:
 
 
 def reconcile_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every scanned file against the ledger; writes the ledger with adoptions and renames."""
     return reconcile_files(Tables(spark, root), scratch_dir(spark, "reconcile"))
 
 SCAN_FILES_SQL = r"""

@@ -24,22 +24,27 @@ def documents(pages: DataFrame, hashes: DataFrame | None = None) -> DataFrame:
 
 
 def assemble_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """One text per invoice file: its page texts joined in page order."""
     return documents(Tables(spark, root).invoice_pages)
 
 
 def classify_merchants_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant of each invoice document by the priority rules, or Unknown."""
     return I.classify_merchants(documents(Tables(spark, root).invoice_pages))
 
 
 def extract_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice total of each document through the four fallback tiers, with the tier or an error."""
     return I.extract_totals(documents(Tables(spark, root).invoice_pages))
 
 
 def extract_dates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice date of each document from the six prioritised layouts, with the layout used."""
     return I.extract_dates(documents(Tables(spark, root).invoice_pages))
 
 
 def parse_invoices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant, date, total and currency of every invoice document in one pass, with error rows."""
     return I.parse_invoices(documents(Tables(spark, root).invoice_pages), AS_OF)
 
 
@@ -84,6 +89,7 @@ def parse_pending(ledger: DataFrame, files: DataFrame, pages: DataFrame, as_of:
 
 
 def parse_pending_job(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the invoice of every fetched receipt; writes outcomes and the next ledger version."""
     t = Tables(spark, root)
     outcomes, next_ledger = parse_pending(t.ledger, inventory(t), t.invoice_pages)
     run = scratch_dir(spark, "parse")
@@ -115,6 +121,7 @@ def merge_parsed(ledger: DataFrame, results: DataFrame, now: dt.datetime = NOW)
 
 
 def merge_parsed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apply invoice parse results to every ledger row with pages; writes the next ledger version."""
     t = Tables(spark, root)
     hashes = t.ledger.filter(F.col("sha256").isNotNull()).select("sha256")
     results = I.parse_invoices(documents(t.invoice_pages, hashes), AS_OF)
@@ -141,5 +148,6 @@ def merchant_mismatches(ledger: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def merchant_mismatch_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts whose stored merchant differs from the merchant their invoice text names."""
     t = Tables(spark, root)
     return merchant_mismatches(t.ledger, t.invoice_pages)

@@ -22,16 +22,19 @@ def apply_changes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Back-fill legacy records into the ledger (upsert by file-name token or hash id); writes the next version."""
     t = Tables(spark, root)
     return store.write_table(M.import_records(t.ledger, t.legacy_records, NOW),
                              f"{scratch_dir(spark, 'import')}/ledger")
 
 
 def link_receipt_identities_job(spark: SparkSession, root: str) -> DataFrame:
+    """Identity group of every ledger row: rows linked by shared bytes or by account and file name."""
     return link_identities(Tables(spark, root).ledger)
 
 
 def double_claim_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Identity groups with two or more drafted receipts, and the amount claimed beyond one."""
     ledger = Tables(spark, root).ledger
     return double_claims(ledger, link_identities(ledger))
 

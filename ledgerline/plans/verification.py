@@ -22,18 +22,22 @@ def _tables(spark: SparkSession, root: str) -> Tables:
 
 
 def match_amounts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each parsed receipt's listing and invoice amounts match (and the invoice amount if so)."""
     return V.match_amounts(_tables(spark, root).ledger)
 
 
 def review_queue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed receipts that failed the cross-check, with difference, reason and queue position."""
     return V.review_queue(_tables(spark, root).ledger)
 
 
 def resolve_auto_job(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged receipts resolved without a reviewer: listing amount, else invoice amount, else skip."""
     return V.resolve_auto(_tables(spark, root).ledger, AS_OF)
 
 
 def apply_policy_job(spark: SparkSession, root: str) -> DataFrame:
+    """Policy outcome of every invoice amount: filed as is, capped, or held for approval."""
     t = _tables(spark, root)
     return V.apply_policy(t.ledger, t.expense_policy)
 
@@ -49,18 +53,22 @@ def verification_outcome_totals_job(spark: SparkSession, root: str) -> DataFrame
 
 
 def verification_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Automatic verification outcomes counted by route (matched or flagged) and outcome."""
     return V.verification_summary(_decided_auto(spark, root))
 
 
 def review_reason_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Size of the review workload per reason category and missing-date flag."""
     return V.review_reason_counts(V.review_rows(_tables(spark, root).ledger))
 
 
 def validate_entries_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewers' typed amounts and dates, typed or rejected with a reason."""
     return V.validate_entries(_tables(spark, root).review_decisions)
 
 
 def resolve_reviewed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged receipts resolved from reviewers' answers; rows without a usable answer stay pending."""
     t = _tables(spark, root)
     return V.resolve_reviewed(t.ledger, t.review_decisions, AS_OF).select(
         "order_id", "outcome", "raw_amount", "date", "reason")
