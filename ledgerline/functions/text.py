@@ -17,6 +17,7 @@ RECEIPT_ROOT = "/srv/receipts/"
 
 
 def col(c: str | Column) -> Column:
+    """A Column from a name or a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -31,17 +32,20 @@ def merchant_key(c: str | Column = "merchant") -> Column:
 
 
 def or_default(c: str | Column, default: str) -> Column:
+    """The value, or ``default`` when it is null or empty."""
     return F.coalesce(blank_to_null(col(c)), F.lit(default))
 
 
 # ----------------------------------------------------------------- paths
 
 def path_account(path: str | Column = "path", root: str = RECEIPT_ROOT) -> Column:
+    """Account id: the path segment right after the receipt root."""
     seg = F.regexp_extract(col(path), _root_pattern(root) + r"([^/]+)/", 1)
     return F.nullif(seg, F.lit("")).try_cast("bigint")
 
 
 def path_zone(path: str | Column = "path", root: str = RECEIPT_ROOT) -> Column:
+    """Zone folder: the second path segment after the receipt root."""
     return F.nullif(F.regexp_extract(col(path), _root_pattern(root) + r"[^/]+/([^/]+)/", 1),
                     F.lit(""))
 

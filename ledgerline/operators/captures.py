@@ -35,6 +35,7 @@ def _contains_any(text: Column, phrases: list[str], ignore_case: bool) -> Column
 
 
 def capture_flags(host: str) -> dict[str, Column]:
+    """Boolean page-class columns of a capture; order lists must be on ``host``."""
     text, url = F.col("text"), F.col("url")
     login = _contains_any(text, LOGIN_PHRASES, ignore_case=False)
     listing_marker = (F.lower(text).contains("order id")
@@ -137,6 +138,7 @@ def listing_values(ref_year: int | Column) -> dict[str, Column]:
 
 
 def normalize_listings(cards: DataFrame, ref_year: int | Column) -> DataFrame:
+    """(capture_id, position) with the typed values of each card."""
     v = listing_values(ref_year)
     return cards.select("capture_id", "position", *[c.alias(n) for n, c in v.items()])
 

@@ -22,6 +22,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when anything exists at ``path``."""
     fs, jpath = _fs(spark, path)
     return fs.exists(jpath)
 
@@ -54,6 +55,7 @@ def versions(spark: SparkSession, base: str) -> list[str]:
 
 
 def latest_ledger(spark: SparkSession, base: str) -> DataFrame | None:
+    """The newest committed ledger version under ``base``, or None."""
     found = versions(spark, base)
     if not found:
         return None

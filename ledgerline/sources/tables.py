@@ -65,6 +65,7 @@ LEDGER_COLUMNS = columns("ledger")
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of one table file under a folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
