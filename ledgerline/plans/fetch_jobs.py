@@ -19,6 +19,7 @@ from .params import NOW, REF_YEAR, STOREFRONT_HOST
 
 
 def cards(t: Tables) -> DataFrame:
+    """Order cards of the folder's storefront captures."""
     return C.extract_listings(t.order_captures, STOREFRONT_HOST)
 
 
