@@ -7,7 +7,7 @@ from conftest import sf
 from ledgerline.operators.reconcile import reconcile
 from ledgerline.plans import batch
 from ledgerline.plans.fetch_jobs import ingest_orders
-from ledgerline.plans.file_jobs import inventory
+from ledgerline.plans.file_jobs import export_reports, inventory
 from ledgerline.plans.params import NOW
 from ledgerline.sources.tables import Tables
 
@@ -45,3 +45,19 @@ def test_batch_run_resumes_without_rewriting(spark):
     assert os.path.getmtime(os.path.join(out, "40-verify", "ledger", "_SUCCESS")) == stamp
     ledger = spark.read.parquet(os.path.join(out, "60-export", "run-0001", "ledger"))
     assert ledger.groupBy("order_id").count().filter("count > 1").count() == 0
+
+
+def test_export_is_idempotent_per_run_id_and_dry_run_writes_nothing(spark):
+    t = Tables(spark, sf("sf0.001"))
+    files = inventory(t)
+    out = tempfile.mkdtemp(prefix="export-")
+    dry = sorted(map(tuple, export_reports(t.ledger, files, out, "r1", dry_run=True).collect()))
+    assert os.listdir(out) == []
+    first = sorted(map(tuple, export_reports(t.ledger, files, out, "r1").collect()))
+    stamp = os.path.getmtime(os.path.join(out, "r1", "ledger", "_SUCCESS"))
+    again = sorted(map(tuple, export_reports(t.ledger, files, out, "r1").collect()))
+    assert dry == first == again and len(first) > 0
+    assert os.path.getmtime(os.path.join(out, "r1", "ledger", "_SUCCESS")) == stamp
+    drafted = spark.read.parquet(os.path.join(out, "r1", "ledger")).filter("status = 'drafted'")
+    exported = {r[3] for r in first}
+    assert exported <= {r.order_id for r in drafted.collect()}
