@@ -27,6 +27,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` if it does not exist (so a stream can watch it while empty)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        fs.mkdirs(jpath)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completely written table."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
