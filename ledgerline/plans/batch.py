@@ -69,6 +69,10 @@ def run_receipt_batch(t: Tables, out: str, run_id: str = "run-0001",
                       export: bool = True) -> DataFrame:
     """Run every batch stage under ``out``; return the final status counts.
 
+    Besides the ledger versions, the run folder holds the reconcile outcomes,
+    the fetch arrivals, the parse outcomes, the verification summary, the
+    rename and move manifests, the stage summary and the exported reports.
+
     ``fetch=False`` skips the storefront ingest, ``export=False`` stops
     before filing reports, and ``use_decisions=False`` verifies without
     reviewers' answers.
@@ -76,18 +80,20 @@ def run_receipt_batch(t: Tables, out: str, run_id: str = "run-0001",
     # Hash the stored files once; every stage joins on this inventory.
     files = store.write_table(inventory(t), f"{out}/00-inventory")
     rec, led1 = reconcile(files, t.ledger, NOW)
-    store.write_table(rec, f"{out}/10-reconcile/outcomes")
+    rec = store.write_table(rec, f"{out}/10-reconcile/outcomes")
     led1 = store.write_table(led1, f"{out}/10-reconcile/ledger")
-    store.write_table(Fs.find_missing_files(t.ledger, files), f"{out}/10-reconcile/missing")
+    missing = store.write_table(Fs.find_missing_files(t.ledger, files),
+                                f"{out}/10-reconcile/missing")
 
     if fetch:
         ingest_orders(t.replace(ledger=led1), f"{out}/20-fetch", NOW)
         led2 = t.spark.read.schema(led1.schema).parquet(f"{out}/20-fetch/ledger")
+        new = t.spark.read.parquet(f"{out}/20-fetch/arrivals")
     else:
-        led2 = led1
+        led2, new = led1, files.limit(0)
 
     parse_out, led3 = parse_pending(led2, files, t.invoice_pages, AS_OF, NOW)
-    store.write_table(parse_out, f"{out}/30-parse/outcomes")
+    parse_out = store.write_table(parse_out, f"{out}/30-parse/outcomes")
     led3 = store.write_table(led3, f"{out}/30-parse/ledger")
 
     if use_decisions:
@@ -98,8 +104,10 @@ def run_receipt_batch(t: Tables, out: str, run_id: str = "run-0001",
     store.write_table(V.verification_summary(decided.filter(F.col("status") != "parsed")),
                       f"{out}/40-verify/summary")
 
-    store.write_table(Fs.rename_verified(led4, files), f"{out}/50-plan/renames")
+    renames = store.write_table(Fs.rename_verified(led4, files), f"{out}/50-plan/renames")
     store.write_table(Fs.plan_moves(led4, files), f"{out}/50-plan/moves")
+    store.write_table(stage_summary(rec, missing, new, parse_out, renames),
+                      f"{out}/55-summary")
 
     if export:
         export_reports(led4, files, f"{out}/60-export", run_id)
