@@ -98,8 +98,10 @@ def run_receipt_batch(t: Tables, out: str, run_id: str = "run-0001",
 
     if use_decisions:
         decided = V.verify_reviewed(led3, t.review_decisions, t.expense_policy, AS_OF)
+        decided = store.write_table(decided, f"{out}/40-verify/decided").drop("reason")
     else:
-        decided = V.verify_auto(led3, t.expense_policy, AS_OF)
+        decided = store.write_table(V.verify_auto(led3, t.expense_policy, AS_OF),
+                                    f"{out}/40-verify/decided")
     led4 = store.write_table(next_ledger(led3, decided), f"{out}/40-verify/ledger")
     store.write_table(V.verification_summary(decided.filter(F.col("status") != "parsed")),
                       f"{out}/40-verify/summary")
