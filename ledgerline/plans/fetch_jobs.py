@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import captures as C
 from ..operators.files import canonical_name, known_identifiers
 from ..operators.invoices import extract_totals
-from ..session import scratch_dir
+from ..session import scratch_dir, work_dir
 from ..sources.tables import LEDGER_COLUMNS, Tables
 from . import store
 from .file_jobs import inventory
@@ -133,7 +133,9 @@ def plan_download_names(new: DataFrame, normalized: DataFrame, totals: DataFrame
 def plan_download_names_job(spark: SparkSession, root: str) -> DataFrame:
     """Canonical names planned for fresh downloads, keeping the old name on a gap or conflict."""
     t = Tables(spark, root)
-    new = new_downloads(t)
+    work_dir(spark)
+    # Used twice below (rows and the invoice hashes to parse): compute once.
+    new = new_downloads(t).checkpoint()
     normalized = C.normalize_listings(cards(t), REF_YEAR)
     totals = extract_totals(documents(t.invoice_pages, new.filter(F.col("sha256").isNotNull())))
     return plan_download_names(new, normalized, totals)
