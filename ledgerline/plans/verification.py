@@ -224,3 +224,24 @@ SELECT CASE WHEN reason LIKE 'mismatch%' THEN 'mismatch'
        count(*) AS receipts, CAST(sum(difference) AS DECIMAL(28,2)) AS total_difference
 FROM ({REVIEW_QUEUE_SQL}) q GROUP BY 1, 2
 """
+
+VALIDATE_ENTRIES_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM review_decisions),
+p AS (
+  SELECT *, replace(trim(amount_text), ',', '') AS a, trim(date_text) AS t FROM d
+), q AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(a, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN round_even(CAST(a AS DECIMAL(38,12)), 2) END AS num,
+    CASE WHEN regexp_full_match(t, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+         THEN try_strptime(t, '%d-%m-%Y')::DATE END AS dt
+  FROM p
+)
+SELECT order_id, decided_at, amount_text, date_text,
+  CASE WHEN a IS NOT NULL AND a <> '' AND num IS NOT NULL AND num > 0 THEN CAST(num AS DECIMAL(18,2)) END AS amount,
+  CASE WHEN a IS NULL OR a = '' THEN 'empty' WHEN num IS NULL THEN 'not a number'
+       WHEN num <= 0 THEN 'not positive' END AS amount_reason,
+  dt AS date,
+  CASE WHEN t IS NULL OR t = '' THEN 'empty' WHEN dt IS NULL THEN 'bad date' END AS date_reason
+FROM q
+"""

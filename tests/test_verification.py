@@ -12,6 +12,7 @@ CASES = [
     (J.apply_policy_job, J.APPLY_POLICY_SQL),
     (J.review_reason_counts_job, J.REVIEW_REASON_COUNTS_SQL),
     (J.verify_receipts_auto_job, J.VERIFY_AUTO_SQL),
+    (J.validate_entries_job, J.VALIDATE_ENTRIES_SQL),
 ]
 
 
