@@ -13,6 +13,7 @@ CASES = [
     (J.review_reason_counts_job, J.REVIEW_REASON_COUNTS_SQL),
     (J.verify_receipts_auto_job, J.VERIFY_AUTO_SQL),
     (J.validate_entries_job, J.VALIDATE_ENTRIES_SQL),
+    (J.resolve_reviewed_job, J.RESOLVE_REVIEWED_SQL),
 ]
 
 
