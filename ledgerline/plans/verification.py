@@ -285,3 +285,70 @@ SELECT order_id, outcome,
          AS reason
 FROM o
 """
+
+VERIFY_REVIEWED_SQL = r"""
+WITH resolved AS (
+WITH flagged AS (
+  SELECT * FROM ledger WHERE status = 'parsed'
+    AND NOT coalesce(abs(listing_amount - pdf_amount) < 1.00 AND date IS NOT NULL, false)
+), ranked AS (
+  SELECT order_id, upper(trim(choice)) AS c, amount_text, date_text,
+         row_number() OVER (PARTITION BY order_id
+                            ORDER BY decided_at DESC, upper(trim(choice)) ASC NULLS FIRST,
+                                     amount_text ASC NULLS FIRST, date_text ASC NULLS FIRST) AS rn
+  FROM review_decisions
+), j AS (
+  SELECT f.order_id, f.listing_amount AS l, f.pdf_amount AS p, f.date AS fdate,
+         r.order_id IS NOT NULL AS answered,
+         coalesce(nullif(r.c, ''), CASE WHEN f.listing_amount IS NOT NULL THEN 'L'
+                                        WHEN f.pdf_amount IS NOT NULL THEN 'P' ELSE 'S' END) AS ch,
+         CASE WHEN regexp_full_match(replace(replace(r.amount_text, ',', ''), ' ', ''),
+                                     '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+              THEN round_even(CAST(replace(replace(r.amount_text, ',', ''), ' ', '')
+                                   AS DECIMAL(38,12)), 2) END AS manual,
+         CASE WHEN regexp_full_match(trim(r.date_text), '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+              THEN try_strptime(trim(r.date_text), '%d-%m-%Y')::DATE END AS mdate
+  FROM flagged f LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) r USING (order_id)
+), o AS (
+  SELECT *, CASE WHEN NOT answered THEN 'pending'
+                 WHEN l IS NULL AND p IS NULL THEN CASE WHEN manual > 0 THEN 'manual' ELSE 'skip' END
+                 WHEN ch = 'L' AND l IS NOT NULL THEN 'listing'
+                 WHEN ch = 'P' AND p IS NOT NULL THEN 'pdf'
+                 WHEN ch = 'S' THEN 'skip' ELSE 'pending' END AS outcome
+  FROM j
+)
+SELECT order_id, outcome,
+       CAST(CASE outcome WHEN 'listing' THEN l WHEN 'pdf' THEN p WHEN 'manual' THEN manual END
+            AS DECIMAL(18,2)) AS raw_amount,
+       CASE WHEN outcome IN ('listing', 'pdf', 'manual')
+            THEN coalesce(fdate, mdate, DATE '2026-06-01') ELSE fdate END AS date,
+       CASE WHEN NOT answered THEN 'no decision' WHEN outcome = 'pending' THEN 'invalid choice' END
+         AS reason
+FROM o
+), m AS (
+  SELECT *, coalesce(abs(listing_amount - pdf_amount) < 1.00 AND date IS NOT NULL, false) AS matched
+  FROM ledger WHERE status = 'parsed'
+), x AS (
+  SELECT m.order_id, m.receipt_type, m.chosen_amount AS old_chosen, m.amount_source AS old_source,
+         CASE WHEN m.matched THEN 'match' ELSE r.outcome END AS outcome,
+         CASE WHEN m.matched THEN m.pdf_amount ELSE r.raw_amount END AS x,
+         CASE WHEN m.matched THEN m.date ELSE r.date END AS date, r.reason
+  FROM m LEFT JOIN resolved r USING (order_id)
+), pol AS (
+  SELECT x.*, p.exact_max, p.limit_min, p.over_limit_action AS act
+  FROM x JOIN expense_policy p
+    ON p.receipt_type = CASE WHEN x.receipt_type IN (SELECT receipt_type FROM expense_policy)
+                             THEN x.receipt_type ELSE 'snacks' END
+)
+SELECT order_id,
+       CASE WHEN outcome = 'pending' THEN 'parsed' WHEN outcome = 'skip' THEN 'skipped'
+            WHEN x >= limit_min AND act = 'hold' THEN 'needs_approval' ELSE 'verified' END AS status,
+       CAST(CASE WHEN outcome = 'pending' THEN old_chosen WHEN outcome = 'skip' THEN NULL
+                 WHEN x >= limit_min THEN CASE WHEN act = 'hold' THEN x ELSE exact_max END
+                 WHEN x > exact_max THEN exact_max ELSE x END AS DECIMAL(18,2)) AS chosen_amount,
+       CASE WHEN outcome = 'pending' THEN old_source WHEN outcome = 'skip' THEN NULL
+            WHEN (x >= limit_min AND act <> 'hold') OR (x < limit_min AND x > exact_max)
+            THEN outcome || '+capped' ELSE outcome END AS amount_source,
+       date, reason
+FROM pol
+"""

@@ -14,6 +14,7 @@ CASES = [
     (J.verify_receipts_auto_job, J.VERIFY_AUTO_SQL),
     (J.validate_entries_job, J.VALIDATE_ENTRIES_SQL),
     (J.resolve_reviewed_job, J.RESOLVE_REVIEWED_SQL),
+    (J.verify_receipts_reviewed_job, J.VERIFY_REVIEWED_SQL),
 ]
 
 
