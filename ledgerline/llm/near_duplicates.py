@@ -8,7 +8,7 @@ so equal registers are as likely as shared shingles. The steps:
 2. bands of registers put similar nodes into common buckets;
 3. within a bucket, members are compared with a few pivots instead of with each
    other; a pivot is then taken out, and a bucket is done once all its members
-   belong to one component. The number of pivots doubles from round to round,
+   belong to one component. The number of pivots grows eightfold each round,
    so every bucket ends after logarithmically many rounds and no pair that
    could still join two components is left out;
 4. a pair's similarity is first estimated from both sketches by maximum
@@ -30,6 +30,7 @@ from .text_arrays import LOWER, hash_runs, hash_words, mix, run_starts, small_pa
 
 BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
+FIRST_PIVOTS = 16
 BASE, RATE = 1.001, 20.0  # registers are floor(1 - log_BASE(x / RATE)) of exponential minima x
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -121,8 +122,13 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(profile, "doc_id long, n_shingles long, set_a long, set_b long, sketch binary")
 
 
+def _joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the components that ``groups`` has merged replaced."""
+    return rows.join(groups, "component", "left").withColumn("component", F.coalesce("larger", "component")).drop("larger")
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes whose sets share at least ``percent`` % of their union."""
+    """Components (src, dst) of the pairs (a, b) of nodes whose sets share ``percent`` % of their union."""
     def estimate(batches):
         least = percent / 100 - 5 * np.sqrt(0.25 / REGISTERS)
         for batch in batches:
@@ -131,18 +137,18 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int
                         for c in ("sketch_a", "sketch_b"))
                 n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
                 good = likely_similarity(a, b, n_a, n_b) >= least
-                yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(good))
+                yield batch.select(["a", "b", "src", "dst", "n_a", "n_b"]).filter(pa.array(good))
 
     for side in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"),
                                         F.col("sketch").alias(f"sketch_{side}")), side)
     pairs = (pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-             .select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
-             .mapInArrow(estimate, "a long, b long, n_a long, n_b long"))
+             .select("a", "b", "src", "dst", "n_a", "n_b", "sketch_a", "sketch_b")
+             .mapInArrow(estimate, "a long, b long, src long, dst long, n_a long, n_b long"))
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+    return pairs.where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("src", "dst")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -187,31 +193,33 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sets = spark.read.parquet(path)
     nodes = nodes.select("node", "n_shingles", "sketch")
 
-    links = None
-    pivots = 1
+    merged = []  # per round: component, and the smaller one it became part of
+    pivots = FIRST_PIVOTS
     while True:
         slot = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(pivots))
         chosen = (entries.groupBy("band", slot.alias("slot"))
                   .agg(F.min(F.struct("node", "component")).alias("pivot"))
                   .select("band", "pivot.*").toDF("band", "pivot", "pivot_component"))
+        low, high = (f(F.struct("node", "component"), F.struct(
+            F.col("pivot").alias("node"), F.col("pivot_component").alias("component"))) for f in (F.least, F.greatest))
         pairs = (entries.join(chosen, "band").where("component != pivot_component")
-                 .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
-        found = _confirmed(pairs, nodes, sets, percent).checkpoint()
-        links = found if links is None else links.union(found)
-        groups = connected_components(links).checkpoint()
-        entries = (entries.join(chosen.select("band", F.col("pivot").alias("node")), ["band", "node"], "left_anti")
-                   .drop("component").join(groups, "node", "left")
-                   .withColumn("component", F.coalesce("component", "node")))
+                 .select(low.alias("low"), high.alias("high"))
+                 .selectExpr("low.node as a", "high.node as b", "low.component as src", "high.component as dst").distinct())
+        groups = connected_components(_confirmed(pairs, nodes, sets, percent)).toDF("component", "larger").checkpoint()
+        merged.append(groups)
+        entries = _joined(entries.join(chosen.select("band", F.col("pivot").alias("node")), ["band", "node"], "left_anti"), groups)
         open_bands = (entries.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                       .where("low < high").select("band"))
         entries = entries.join(open_bands, "band").checkpoint()
         if entries.isEmpty():
             break
-        pivots *= 2
+        pivots *= 8
 
     members = (profiles.where("n_shingles > 0 and doc_id is not null").groupBy(*keys)
-               .agg(F.min("doc_id").alias("node")).join(groups, "node", "left")
-               .select(*keys, F.coalesce("component", "node").alias("component_id")))
+               .agg(F.min("doc_id").alias("component")))
+    for groups in merged:
+        members = _joined(members, groups)
+    members = members.withColumnRenamed("component", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (profiles.select("doc_id", *keys).join(members, keys, "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
