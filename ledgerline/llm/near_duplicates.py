@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.broadcast import bounded_broadcast
@@ -30,7 +30,7 @@ from .text_arrays import LOWER, hash_runs, hash_words, mix, run_starts, small_pa
 
 BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
-FIRST_PIVOTS = 16
+MAX_BROADCAST_BYTES = 32 << 20
 BASE, RATE = 1.001, 20.0  # registers are floor(1 - log_BASE(x / RATE)) of exponential minima x
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -127,10 +127,16 @@ def _joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, "component", "left").withColumn("component", F.coalesce("larger", "component")).drop("larger")
 
 
+def _live(table: DataFrame, entries: DataFrame, row_bytes: Column) -> DataFrame:
+    """The rows of nodes that are still compared; broadcast if they take little memory."""
+    rows = table.join(entries.select("node").distinct(), "node", "left_semi")
+    return F.broadcast(rows) if (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES else rows
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (src, dst) of the pairs (a, b) of nodes whose sets share ``percent`` % of their union."""
     def estimate(batches):
-        least = percent / 100 - 5 * np.sqrt(0.25 / REGISTERS)
+        least = percent / 100 - 4 * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
         for batch in batches:
             if batch.num_rows:
                 a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
@@ -175,8 +181,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     nodes = nodes.withColumn("band", F.expr(
         f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, substring(sketch, i * {2 * ROWS} + 1, {2 * ROWS})))"))
     entries = nodes.select("node", F.col("node").alias("component"), F.explode("band").alias("band"))
-    shared = entries.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    entries = entries.join(shared.select("band"), "band").checkpoint()
+    shared = entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    entries = entries.join(shared, "band").checkpoint()
+    # The original of many copies shares more buckets with them than they do with each other.
+    central = entries.groupBy("node").agg(F.sum("members").alias("met"))
+    entries = entries.drop("members").join(central, "node").checkpoint()
 
     wanted = bounded_broadcast(entries.select("node").distinct(), 1_000_000)
 
@@ -191,21 +200,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     (docs.withColumnRenamed("doc_id", "node").join(wanted, "node", "left_semi")
      .mapInArrow(sets_of, "node long, shingles array<long>").write.parquet(path))
     sets = spark.read.parquet(path)
-    nodes = nodes.select("node", "n_shingles", "sketch")
+    nodes = nodes.join(wanted, "node", "left_semi").select("node", "n_shingles", "sketch").checkpoint()
 
     merged = []  # per round: component, and the smaller one it became part of
-    pivots = FIRST_PIVOTS
+    pivots = 1
     while True:
         slot = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(pivots))
         chosen = (entries.groupBy("band", slot.alias("slot"))
-                  .agg(F.min(F.struct("node", "component")).alias("pivot"))
-                  .select("band", "pivot.*").toDF("band", "pivot", "pivot_component"))
+                  .agg(F.max(F.struct("met", "node", "component")).alias("pivot"))
+                  .select("band", "pivot.node", "pivot.component").toDF("band", "pivot", "pivot_component"))
         low, high = (f(F.struct("node", "component"), F.struct(
             F.col("pivot").alias("node"), F.col("pivot_component").alias("component"))) for f in (F.least, F.greatest))
         pairs = (entries.join(chosen, "band").where("component != pivot_component")
                  .select(low.alias("low"), high.alias("high"))
                  .selectExpr("low.node as a", "high.node as b", "low.component as src", "high.component as dst").distinct())
-        groups = connected_components(_confirmed(pairs, nodes, sets, percent)).toDF("component", "larger").checkpoint()
+        groups = connected_components(_confirmed(
+            pairs, _live(nodes, entries, F.lit(2 * REGISTERS + 32)),
+            _live(sets, entries, 8 * F.size("shingles") + 32), percent)).toDF("component", "larger").checkpoint()
         merged.append(groups)
         entries = _joined(entries.join(chosen.select("band", F.col("pivot").alias("node")), ["band", "node"], "left_anti"), groups)
         open_bands = (entries.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
