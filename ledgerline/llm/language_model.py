@@ -57,6 +57,15 @@ def _ngrams(table: pa.Table, order: int):
     return of, place, grams, keys, which, counts
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest one needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // max(n, 1) or 1}").astype(np.int64)
+
+
 def _bucket_totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     new = np.ones(len(keys), bool)
@@ -91,21 +100,20 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: flo
             "bucket": pa.array(full, pa.int32()),
             "block": pa.array(np.full(len(full), table.column("block")[0].as_py()), pa.int32()),
             "keys": pa.array([keys[c].tobytes() for c in cut], pa.binary()),
-            "counts": pa.array([counts[c].astype(np.uint32).tobytes() for c in cut], pa.binary())})
+            "counts": pa.array([_packed(counts[c]) for c in cut], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
         """For each block: how often its keys occur elsewhere; and the bucket's tokens and distinct words."""
         sent = [np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")]
-        counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in table.column("counts")]).astype(np.int64)
+        counts = np.concatenate([_unpacked(c.as_py(), len(k)) for c, k in zip(table.column("counts"), sent)])
         totals, distinct, sums = _bucket_totals(np.concatenate(sent), counts)
         word = (distinct & _ONE == 0) & (distinct != np.uint64(begin_key)) & (sums > 0)
         at, more, end = [], [], 0
         for keys in sent:
             begin, end = end, end + len(keys)
             other = totals[begin:end] - counts[begin:end]
-            some = np.flatnonzero(other)
-            at.append(some.astype(np.uint32).tobytes())
-            more.append(other[some].tobytes())
+            at.append(np.packbits(other > 0).tobytes())
+            more.append(_packed(other[other > 0]))
         own = np.arange(len(sent)) == 0
         return pa.table({
             "block": table.column("block"), "bucket": table.column("bucket"),
@@ -117,7 +125,8 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: flo
         of, place, grams, keys, which, counts = _ngrams(table, order)
         edges = bucket_edges(keys, n)
         for b, at, more in zip(*(answers.column(c).to_pylist() for c in ("bucket", "at", "more"))):
-            counts[edges[b] + np.frombuffer(at, np.uint32).astype(np.int64)] += np.frombuffer(more, np.int64)
+            some = edges[b] + np.flatnonzero(np.unpackbits(np.frombuffer(at, np.uint8)))
+            counts[some] += _unpacked(more, len(some))
         tokens, words = answers.column("all")[0].as_py().values()
         context, begin, chance = None, 0, None
         for runs, ok in grams:
