@@ -86,7 +86,7 @@ def mixing_weights(docs: DataFrame, targets: dict[str, dict[str, float]] | None
         *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in DIMENSIONS[:2]),
         (topic_of(text) if topic is None else topic).alias("topic"),
         F.greatest(F.lit(1), F.regexp_count(text, F.lit(r"\S+"))).cast("long").alias("tokens"))
-    cells = _raked(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), targets, flatten)
+    cells = _raked(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).checkpoint(), targets, flatten)
     rate = F.col("weight") / F.col("tokens")
     rates = cells.select(*DIMENSIONS, (rate / F.max(rate).over(Window.partitionBy())).alias("probability"))
     chance = F.pmod(F.xxhash64("document.doc_id", "document.text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
