@@ -21,6 +21,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: str | Column) -> Column:
+    """The text without white space of any kind around it."""
+    return F.btrim(col(c), F.lit(" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0"))
+
+
 def blank_to_null(c: str | Column) -> Column:
     """'' becomes null, so that coalesce treats an empty value as missing."""
     return F.nullif(col(c), F.lit(""))
@@ -86,6 +91,11 @@ def to_money(text: Column) -> Column:
     return F.bround(wide, 2).try_cast(MONEY)
 
 
+def above_zero(text: Column) -> Column:
+    """True if the text is a number above zero, before it is rounded to money."""
+    return F.coalesce(F.when(text.rlike(DECIMAL_TEXT), text).try_cast("decimal(38,12)") > 0, F.lit(False))
+
+
 def money_text(c: str | Column) -> Column:
     """Two decimals, no digit grouping: 1250 -> '1250.00'."""
     return col(c).cast(MONEY).cast("string")

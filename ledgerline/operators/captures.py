@@ -169,7 +169,7 @@ def extract_order_ids(captures: DataFrame) -> DataFrame:
     label = F.nullif(F.regexp_extract("text", _ORDER_LABEL, 1), F.lit(""))
     path = F.try_parse_url(F.col("url"), F.lit("PATH"))
     segments = F.filter(F.split(F.coalesce(path, F.lit("")), "/"), lambda s: s != "")
-    last = F.element_at(segments, -1)
+    last = F.try_element_at(segments, F.lit(-1))
     seg = F.when(last.rlike(r"^[A-Za-z0-9_-]{6,}$") & (F.lower(last) != "orders"), last)
     order_id = F.coalesce(token, label, seg)
     source = (F.when(token.isNotNull(), F.lit("token")).when(label.isNotNull(), F.lit("label"))
@@ -238,15 +238,16 @@ def drop_known_orders(candidates: DataFrame, known: DataFrame) -> DataFrame:
     """Drop downloads whose extracted id, file name or canonical id is known; one per new id.
 
     The three keys are exploded into rows and semi-joined with the known set
-    once, instead of three anti-joins over the downloads.
+    once, instead of three anti-joins over the downloads. A row is judged by its
+    own values: several downloads may hang on one card.
     """
-    keys = candidates.select("capture_id", "position",
-                             F.explode(F.array_compact(F.array("extracted_id", "filename",
+    candidates = candidates.withColumn("__row", F.to_json(F.struct(*candidates.columns)))
+    keys = candidates.select("__row", F.explode(F.array_compact(F.array("extracted_id", "filename",
                                                                "order_id"))).alias("identifier"))
-    hits = keys.join(known, "identifier", "left_semi").select("capture_id", "position").distinct()
-    fresh = candidates.join(hits, ["capture_id", "position"], "left_anti")
+    hits = keys.join(known, "identifier", "left_semi").select("__row").distinct()
+    fresh = candidates.join(hits, "__row", "left_anti")
     cols = ["capture_id", "position", "order_id", "filename", "sha256"]
-    first = F.min_by(F.struct(*cols), F.struct("capture_id", "position"))
+    first = F.min_by(F.struct(*cols), F.struct("capture_id", "position", *cols[2:]))
     return (fresh.groupBy("order_id").agg(first.alias("d"))
             .select(*[F.col("d")[c].alias(c) for c in cols]))
 

@@ -1,15 +1,9 @@
 """Receipt identity groups: rows that are the same purchase under different ids.
 
 Two ledger rows are linked when they share a file hash, or an account and a
-non-empty file name. Groups are the connected components of those links,
-found by min-label propagation over the row-key bipartite graph:
-
-    label(row) := min(label(row), min over the row's keys of min label of the key's rows)
-
-Each round is two aggregations (partial aggregation keeps a hot key cheap)
-and two equi-joins; it runs until no label changes, so the number of rounds
-follows the longest chain of links, not the data size. Labels are
-checkpointed each round to cut the lineage.
+non-empty file name. Every row is linked to the smallest id that has the same
+key, so a key with many rows costs one link per row and rows without a shared
+key are set aside at once. Groups are the connected components of the links.
 """
 
 from __future__ import annotations
@@ -17,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.components import connected_components
 from ..functions.text import TOTAL, blank_to_null
-from ..session import work_dir
 
 
 def _keys(ledger: DataFrame) -> DataFrame:
@@ -30,27 +24,13 @@ def _keys(ledger: DataFrame) -> DataFrame:
                           .alias("key")))
 
 
-def link_identities(ledger: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def link_identities(ledger: DataFrame) -> DataFrame:
     """(order_id, group_id, group_size): group_id is the smallest order id of the component."""
-    work_dir(ledger.sparkSession)
-    edges = _keys(ledger).persist()
-    labels = edges.select("order_id").distinct().withColumn("label", F.col("order_id"))
-    labels = labels.checkpoint()
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
-        key_min = edges.join(labels, "order_id").groupBy("key").agg(F.min("label").alias("kl"))
-        best = edges.join(key_min, "key").groupBy("order_id").agg(F.min("kl").alias("nl"))
-        nxt = (labels.join(best, "order_id", "left")
-               .select("order_id", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                       (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("moved"))
-               .checkpoint())
-        changed = nxt.filter("moved").limit(1).count()
-        labels = nxt.drop("moved")
-        if changed == 0:
-            break
-    edges.unpersist()
-    linked = ledger.select("order_id").join(labels, "order_id", "left").select(
+    keys = _keys(ledger)
+    shared = (keys.groupBy("key").agg(F.min("order_id").alias("first"), F.max("order_id").alias("last"))
+              .where("first < last").select("key", "first"))
+    groups = connected_components(keys.join(shared, "key").select("order_id", "first")).toDF("order_id", "label")
+    linked = ledger.select("order_id").join(groups, "order_id", "left").select(
         "order_id", F.coalesce("label", "order_id").alias("group_id"))
     sizes = linked.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return linked.join(sizes, "group_id").select("order_id", "group_id", "group_size")

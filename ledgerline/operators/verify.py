@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.sequence import number_rows
-from ..functions.text import MONEY, TOTAL, parse_dmy, to_money
+from ..functions.text import (MONEY, TOTAL, above_zero, parse_dmy, strip, to_money)
 
 TOLERANCE = Decimal("1.00")
 # A policy has one row per receipt type; beyond this size it is joined, not broadcast.
@@ -213,12 +213,12 @@ def review_reason_counts(queue: DataFrame) -> DataFrame:
 
 def validate_entries(decisions: DataFrame) -> DataFrame:
     """Type hand-typed amounts and dates, with a reason for each reject."""
-    a = F.regexp_replace(F.trim(F.col("amount_text")), ",", "")
+    a = F.regexp_replace(strip("amount_text"), ",", "")
     amount = to_money(a)
     amount_reason = (F.when(a.isNull() | (a == ""), F.lit("empty"))
                      .when(amount.isNull(), F.lit("not a number"))
-                     .when(amount <= 0, F.lit("not positive")))
-    d = F.trim(F.col("date_text"))
+                     .when(~above_zero(a), F.lit("not positive")))
+    d = strip("date_text")
     date = parse_dmy(d)
     date_reason = (F.when(d.isNull() | (d == ""), F.lit("empty"))
                    .when(date.isNull(), F.lit("bad date")))
@@ -231,7 +231,7 @@ def validate_entries(decisions: DataFrame) -> DataFrame:
 
 def latest_decisions(decisions: DataFrame) -> DataFrame:
     """One answer per order id: the latest, ties broken by the smallest choice."""
-    choice = F.upper(F.trim(F.col("choice")))
+    choice = F.upper(strip("choice"))
     w = Window.partitionBy("order_id").orderBy(
         F.col("decided_at").desc(), choice.asc_nulls_first(),
         F.col("amount_text").asc_nulls_first(), F.col("date_text").asc_nulls_first())
@@ -254,10 +254,11 @@ def resolve_reviewed(ledger: DataFrame, decisions: DataFrame, as_of: dt.date,
     choice = F.coalesce(F.nullif(F.col("choice"), F.lit("")),
                         F.when(listing.isNotNull(), F.lit("L"))
                          .when(pdf.isNotNull(), F.lit("P")).otherwise(F.lit("S")))
-    manual = to_money(F.regexp_replace(F.col("amount_text"), "[, ]", ""))
+    typed = F.regexp_replace(strip("amount_text"), "[, ]", "")
+    manual = to_money(typed)
     both_missing = listing.isNull() & pdf.isNull()
     outcome = (F.when(~has_answer, F.lit("pending"))
-               .when(both_missing, F.when(manual > 0, F.lit("manual")).otherwise(F.lit("skip")))
+               .when(both_missing, F.when(above_zero(typed), F.lit("manual")).otherwise(F.lit("skip")))
                .when((choice == "L") & listing.isNotNull(), F.lit("listing"))
                .when((choice == "P") & pdf.isNotNull(), F.lit("pdf"))
                .when(choice == "S", F.lit("skip"))
@@ -272,7 +273,7 @@ def resolve_reviewed(ledger: DataFrame, decisions: DataFrame, as_of: dt.date,
             .withColumn("reason", reason)
             .withColumn("raw_amount", raw.cast(MONEY))
             .withColumn("date", F.when(resolved, F.coalesce(
-                F.col("date"), parse_dmy(F.trim(F.col("date_text"))), F.lit(as_of)))
+                F.col("date"), parse_dmy(strip("date_text")), F.lit(as_of)))
                 .otherwise(F.col("date")))
             .drop("__answered", "choice", "amount_text", "date_text"))
 

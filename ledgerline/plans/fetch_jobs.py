@@ -206,26 +206,28 @@ def merge_fetched_job(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_orders(t: Tables, out: str, now: dt.datetime = NOW, ref_year: int = REF_YEAR,
                   since: str | None = None, resume: bool = True,
-                  skip_weekends: bool = True) -> tuple[DataFrame, DataFrame]:
+                  skip_weekends: bool = False) -> tuple[DataFrame, DataFrame]:
     """Incremental load of captured orders: returns (changed ledger rows, next cursors).
 
-    Cards newer than each account's cutoff are deduplicated, their downloads
-    are checked against everything already known, and the new ones enter the
-    ledger as ``fetched`` rows carrying the card's amount, date and time. The
-    cursor moves to the run's start only for accounts that got a new file.
+    Downloads are left out only if their card is older than the account's
+    cutoff (or, on request, from a weekend) or if they are already known. The
+    rest enter the ledger as ``fetched`` rows with the amount, date and time of
+    the card they were made from, whichever copy of it that is; where no card
+    could be read these stay null. The cursor moves to the run's start only for
+    accounts that got a new file. With ``skip_weekends`` it moves past the
+    orders left out, so later resumed runs do not load them either.
     """
-    c = cards(t)
-    kept = C.dedupe_listings(c)
+    kept = cards(t)
     normalized = C.normalize_listings(kept, ref_year)
     cutoffs = C.resolve_cutoffs(t.order_captures, t.fetch_cursors, since, resume)
     passing = C.filter_listings(kept, normalized, cutoffs, skip_weekends)
-    downloads = t.order_downloads.join(passing.select("capture_id", "position"),
-                                       ["capture_id", "position"], "left_semi")
+    place = ["capture_id", "position"]
+    stopped = kept.select(*place).join(passing.select(*place), place, "left_anti")
+    downloads = t.order_downloads.join(stopped, place, "left_anti")
     candidates = C.canonical_download_ids(downloads, C.extract_order_ids(t.order_captures), now)
     new = C.drop_known_orders(candidates, known_identifiers(t.ledger, inventory(t)))
     arrivals = (new.filter(F.col("sha256").isNotNull())
-                .join(kept.select("capture_id", "position", "account_id"),
-                      ["capture_id", "position"])
+                .join(t.order_captures.select("capture_id", "account_id").distinct(), "capture_id")
                 .join(normalized.select("capture_id", "position",
                                         F.col("amount").alias("listing_amount"),
                                         F.col("listed_date").alias("date"), "order_time"),

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import sf
+from ledgerline.operators.identities import link_identities
 from ledgerline.plans import merge_jobs as MJ
 
 
@@ -62,3 +63,11 @@ def test_double_claims_are_groups_with_two_drafts(spark):
         assert r.drafted >= 2 and len(r.order_ids) == r.drafted
         assert r.order_ids == sorted(r.order_ids)
         assert r.excess <= r.claimed
+
+
+def test_a_long_chain_resolves(spark):
+    """A chain of 1,000 receipts, each sharing a file with the next, is one group."""
+    rows = [(f"ORD{i:011d}", 1, f"h{i // 2}", f"n{(i + 1) // 2}") for i in range(1000)]
+    ledger = spark.createDataFrame(rows, "order_id string, account_id long, sha256 string, filename string")
+    groups = link_identities(ledger).select("group_id", "group_size").distinct().collect()
+    assert [tuple(g) for g in groups] == [("ORD00000000000", 1000)]
