@@ -8,17 +8,19 @@ so equal registers are as likely as shared shingles. The steps:
 2. bands of registers put similar nodes into common buckets;
 3. within a bucket, members are compared with a few pivots instead of with each
    other; a pivot is then taken out, and a bucket is done once all its members
-   belong to one component. The number of pivots grows eightfold each round,
-   so every bucket ends after logarithmically many rounds and no pair that
-   could still join two components is left out;
-4. a pair's similarity is first estimated from both sketches by maximum
-   likelihood, then confirmed on the full sets.
+   belong to one component. A pair's similarity is first estimated from both
+   sketches by maximum likelihood, then confirmed on the full sets;
+4. once such a round no longer halves what is open, the members left in each
+   bucket are compared with each other on their full sets. Tasks do this block
+   against block and return only which components belong together, so no pair
+   becomes a row and none that could still join two components is left out.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from .text_arrays import LOWER, hash_runs, hash_words, mix, run_starts, small_pa
 BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
 MAX_BROADCAST_BYTES = 32 << 20
+BLOCK_ROWS, BLOCK_BYTES = 1024, 16 << 20
 BASE, RATE = 1.001, 20.0  # registers are floor(1 - log_BASE(x / RATE)) of exponential minima x
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -157,6 +160,65 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int
     return pairs.where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("src", "dst")
 
 
+def _shared_counts(of: np.ndarray, shingles: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each set of ``left`` shares with each of ``right``; ``of`` names each shingle's set."""
+    _, column, count = np.unique(shingles, return_inverse=True, return_counts=True)
+    common = count[column] > 1
+    column = (np.cumsum(count > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    of, column = of[common][order], column[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    rows, columns = int(max(left[-1], right[-1])) + 1, int((count > 1).sum())
+    width = min(columns, max(64, (1 << 22) // rows))
+    for low in range(0, columns, max(width, 1)):
+        part = slice(*np.searchsorted(column, [low, low + width]))
+        has = np.zeros((rows, width), np.float32)
+        has[of[part], column[part] - low] = 1
+        shared += has[left] @ has[right].T
+    return shared.astype(np.int64)
+
+
+def _forest(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each linked item and the smallest item it is connected with, if that is another one."""
+    items, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    a, b = ends[:len(src)], ends[len(src):]
+    label = np.arange(len(items))
+    while True:
+        lower = label.copy()
+        np.minimum.at(lower, a, label[b])
+        np.minimum.at(lower, b, label[a])
+        lower = lower[lower]
+        if (lower == label).all():
+            moved = label != np.arange(len(items))
+            return items[moved], items[label[moved]]
+        label = lower
+
+
+def _linked_in_blocks(entries: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components (src, dst) that some pair of nodes in one band links, after comparing all such pairs."""
+    def compare(table: pa.Table) -> pa.Table:
+        component, n, block, low, high = (table.column(c).to_numpy() for c in (
+            "component", "n_shingles", "block", "low", "high"))
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        src = dst = np.zeros(0, np.int64)
+        if len(left) and len(right):
+            shingles = pc.list_flatten(table.column("shingles")).to_numpy()
+            shared = _shared_counts(np.repeat(np.arange(len(n)), n), shingles, left, right)
+            a, b = np.nonzero(100 * shared >= percent * (n[left][:, None] + n[right] - shared))
+            src, dst = _forest(component[left[a]], component[right[b]])
+        return pa.table({"src": src, "dst": dst})
+
+    entries = entries.select("band", "node", "component").join(nodes.select("node", "n_shingles"), "node")
+    blocks = entries.groupBy("band").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(8 * F.sum("n_shingles") / BLOCK_BYTES)).cast("int").alias("blocks"))
+    return (entries.join(blocks, "band")
+            .withColumn("block", F.expr("cast(pmod(xxhash64(node, 'block'), blocks) as int)"))
+            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .select("band", "node", "component", "n_shingles", "block",
+                    F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+            .join(sets, "node").groupBy("band", "low", "high").applyInArrow(compare, "src long, dst long"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return (doc_id, n_shingles, component_id, kept), one row per input row.
@@ -203,8 +265,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     nodes = nodes.join(wanted, "node", "left_semi").select("node", "n_shingles", "sketch").checkpoint()
 
     merged = []  # per round: component, and the smaller one it became part of
-    pivots = 1
-    while True:
+    pivots, before, still_open = 1, 0, entries.count()
+    while still_open:
+        if before and 2 * still_open > before:
+            merged.append(connected_components(_linked_in_blocks(entries, nodes, sets, percent))
+                          .toDF("component", "larger").checkpoint())
+            break
         slot = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(pivots))
         chosen = (entries.groupBy("band", slot.alias("slot"))
                   .agg(F.max(F.struct("met", "node", "component")).alias("pivot"))
@@ -222,8 +288,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         open_bands = (entries.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                       .where("low < high").select("band"))
         entries = entries.join(open_bands, "band").checkpoint()
-        if entries.isEmpty():
-            break
+        before, still_open = still_open, entries.count()
         pivots *= 8
 
     members = (profiles.where("n_shingles > 0 and doc_id is not null").groupBy(*keys)

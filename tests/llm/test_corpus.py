@@ -64,10 +64,10 @@ def lower(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text)
 
 
-@pytest.mark.parametrize("size,percent", [(3, 85), (5, 80)])
-def test_near_duplicates_match_all_pairs(docs, size, percent):
+def all_pairs_groups(rows, size, percent):
+    """What grouping must return for (id, text) rows, found by comparing every pair."""
     sets = {}
-    for i, t in texts():
+    for i, t in rows:
         w = spaced(lower(t))
         sets[i] = {tuple(w[p:p + size]) for p in range(max(len(w) - size + 1, 1))} if w else set()
     root = {i: i for i in sets}
@@ -79,9 +79,28 @@ def test_near_duplicates_match_all_pairs(docs, size, percent):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 x, y = sorted((find(a), find(b)))
                 root[y] = x
+    return {i: (len(s), find(i), find(i) == i) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize("size,percent", [(3, 85), (5, 80)])
+def test_near_duplicates_match_all_pairs(docs, size, percent):
     got = by_id(near_duplicates.near_duplicate_groups(docs, size, percent))
-    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {
-        i: (len(s), find(i), find(i) == i) for i, s in sets.items()}
+    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == all_pairs_groups(texts(), size, percent)
+
+
+@pytest.mark.parametrize("block_rows", [1024, 7])
+def test_variants_of_one_text_that_are_rarely_linked(spark, monkeypatch, block_rows):
+    compared = []
+    in_blocks = near_duplicates._linked_in_blocks
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(near_duplicates, "_linked_in_blocks", lambda *a: compared.append(1) or in_blocks(*a))
+    rows = []
+    for i in range(60):
+        variant = edited(BASE, R.randrange(4, 7))
+        rows += [(3 * i + 1, variant)] + [(3 * i + 2, edited(variant, 2))] * (i % 4 == 0)
+    got = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85))
+    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == all_pairs_groups(rows, 3, 85)
+    assert compared
 
 
 def test_sketches_estimate_similarity():
