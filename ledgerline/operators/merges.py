@@ -46,7 +46,7 @@ def change_winners(changes: DataFrame) -> DataFrame:
     (null when no change sets it) and ``c__val``. The result is itself a
     valid input, so winners of several batches can be merged again.
     """
-    known = changes.filter(F.col("kind").isin(*CHANGE_KINDS)).dropDuplicates(["seq"])
+    known = changes.filter(F.col("kind").isin(*CHANGE_KINDS))
     aggs = []
     for c, (sets, value) in _setters().items():
         seq = F.when(sets, F.col("seq"))

@@ -92,7 +92,7 @@ def run_receipt_batch(t: Tables, out: str, run_id: str = "run-0001",
     else:
         led2, new = led1, files.limit(0)
 
-    parse_out, led3 = parse_pending(led2, files, t.invoice_pages, AS_OF, NOW)
+    parse_out, led3 = parse_pending(led2, files, t.invoice_pages, AS_OF, NOW, f"{out}/30-parse/rows")
     parse_out = store.write_table(parse_out, f"{out}/30-parse/outcomes")
     led3 = store.write_table(led3, f"{out}/30-parse/ledger")
 

@@ -49,9 +49,12 @@ def parse_invoices_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_pending(ledger: DataFrame, files: DataFrame, pages: DataFrame, as_of: dt.date = AS_OF,
-                  now: dt.datetime = NOW) -> tuple[DataFrame, DataFrame]:
+                  now: dt.datetime = NOW, rows_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse the invoice of every ``fetched`` row; return (outcomes, next ledger).
 
+    With ``rows_path`` the parsed rows are written there first, so that using
+    both results parses each invoice once.
+
     The document is the one whose hash is the located file's content hash.
     Rows without a file are ``missing``; rows whose document has no pages or
     no readable amount are ``failed``; both stay ``fetched`` unchanged.
@@ -80,6 +83,8 @@ def parse_pending(ledger: DataFrame, files: DataFrame, pages: DataFrame, as_of:
             .withColumn("status", F.when(ok, F.lit("parsed")).otherwise(F.col("status")))
             .withColumn("updated_at", F.when(ok, F.lit(now).cast("timestamp"))
                         .otherwise(F.col("updated_at"))))
+    if rows_path:
+        rows = store.write_table(rows, rows_path)
     outcomes = rows.select("order_id", "outcome", "merchant", "date", "pdf_amount", "currency",
                            "status")
     changed = rows.filter(ok).select(*LEDGER_COLUMNS)
@@ -91,8 +96,8 @@ def parse_pending(ledger: DataFrame, files: DataFrame, pages: DataFrame, as_of:
 def parse_pending_job(spark: SparkSession, root: str) -> DataFrame:
     """Parse the invoice of every fetched receipt; writes outcomes and the next ledger version."""
     t = Tables(spark, root)
-    outcomes, next_ledger = parse_pending(t.ledger, inventory(t), t.invoice_pages)
     run = scratch_dir(spark, "parse")
+    outcomes, next_ledger = parse_pending(t.ledger, inventory(t), t.invoice_pages, rows_path=f"{run}/rows")
     written = store.write_table(outcomes, f"{run}/outcomes")
     store.write_table(next_ledger, f"{run}/ledger")
     return written
