@@ -3,8 +3,10 @@
 Iterative proportional fitting (raking): the corpus is summed up into cells, one
 per combination of source, language and topic. The cells' weights are scaled to
 the target shares of each dimension in turn until all of them hold. A document
-is then kept with a probability in proportion to its cell's weight per token,
-so the sample meets the targets in expectation and no document appears twice.
+is then kept with a probability in proportion to its cell's weight per token, so
+the sample meets the targets in expectation and no document appears twice. Cells
+too small for their weight are kept whole: they fall short of it rather than
+shrink the sample of all others.
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ from ..sources.tables import table_path
 DIMENSIONS = ("source", "lang", "topic")
 #: Target shares are the corpus shares to this power, so large categories shrink and small ones grow.
 FLATTEN = 0.9
+#: Without given targets, at least this share of the corpus's tokens is kept.
+KEEP = 0.75
+#: The sample is as large as it can be while cells kept whole lack at most this share of the total weight.
+SHORT = 0.01
 #: Kinds of text, by the first expression found; everything else is prose.
 TOPICS = {
     "legal": r"[Ll]icen[sc]e|[Cc]opyright|LICENSE",
@@ -66,8 +72,27 @@ def _raked(cells: DataFrame, targets: dict[str, dict[str, float]] | None, flatte
     return cells
 
 
+def _probabilities(cells: DataFrame, keep: float) -> DataFrame:
+    """Cells with a ``probability``: their weight per token times one scale for all, 1 at most.
+
+    The kept tokens are the least sum over all choices of cells to keep whole.
+    So a scale is large enough if it is for every run of cells in the order of
+    their rates, and the same holds for what the cells kept whole lack.
+    """
+    rate = F.col("weight") / F.col("tokens")
+    ranked = Window.orderBy(rate.desc(), *DIMENSIONS)
+    so_far, rest = (ranked.rowsBetween(*ends) for ends in (
+        (Window.unboundedPreceding, 0), (0, Window.unboundedFollowing)))
+    everything = Window.partitionBy()
+    fits = (F.sum("weight").over(so_far) - SHORT * F.sum("weight").over(everything)) / F.sum("tokens").over(so_far)
+    missing = keep * F.sum("tokens").over(everything) - F.sum("tokens").over(so_far) + F.col("tokens")
+    cells = cells.withColumns({"fits": fits, "keeps": F.try_divide(missing, F.sum("weight").over(rest))})
+    scale = F.greatest(F.try_divide(F.lit(1.0), F.max("fits").over(everything)), F.max("keeps").over(everything))
+    return cells.select(*DIMENSIONS, F.coalesce(F.least(F.lit(1.0), rate * scale), F.lit(0.0)).alias("probability"))
+
+
 def mixing_weights(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, flatten: float = FLATTEN,
-                   topic: Column | None = None, seed: int = 7) -> DataFrame:
+                   topic: Column | None = None, seed: int = 7, keep: float | None = None) -> DataFrame:
     """Return (document, source, lang, topic, tokens, probability, selected), one row per input row.
 
     ``document`` is the whole input row as a struct, so its columns cannot clash
@@ -77,7 +102,9 @@ def mixing_weights(docs: DataFrame, targets: dict[str, dict[str, float]] | None
     least one per document. Null and empty categories count as one. A document
     is selected by a hash of its id and text: repeated rows share their fate, and
     the same seed gives the same sample. If the targets contradict each other,
-    the weights after the last sweep are used.
+    the weights after the last sweep are used. At least the share ``keep`` of all
+    tokens is kept in expectation, even if the sample then misses its targets; by
+    default that is ``KEEP``, or nothing if there are ``targets``.
     """
     work_dir(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -87,8 +114,9 @@ def mixing_weights(docs: DataFrame, targets: dict[str, dict[str, float]] | None
         (topic_of(text) if topic is None else topic).alias("topic"),
         F.greatest(F.lit(1), F.regexp_count(text, F.lit(r"\S+"))).cast("long").alias("tokens"))
     cells = _raked(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).checkpoint(), targets, flatten)
-    rate = F.col("weight") / F.col("tokens")
-    rates = cells.select(*DIMENSIONS, (rate / F.max(rate).over(Window.partitionBy())).alias("probability"))
+    if keep is None:
+        keep = 0.0 if targets else KEEP
+    rates = _probabilities(cells, keep)
     chance = F.pmod(F.xxhash64("document.doc_id", "document.text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     return rows.join(bounded_broadcast(rates), list(DIMENSIONS)).select(
         "document", *DIMENSIONS, "tokens", "probability", (chance < F.col("probability")).alias("selected"))

@@ -193,6 +193,20 @@ def test_mixture_meets_its_targets(docs):
     assert mixing.sample_mixture(docs).columns == docs.columns
 
 
+def test_a_rare_document_barely_changes_the_mixture(spark, docs):
+    def kept(table, **options):
+        rows = mixing.mixing_weights(table, **options).collect()
+        assert all(0 <= r.probability <= 1 for r in rows)
+        return sum(r.tokens * r.probability for r in rows) / sum(r.tokens for r in rows)
+    usual = docs.where("doc_id < 320")
+    rare = usual.union(spark.createDataFrame([(1000, "word", "xx", "new", "")], docs.schema))
+    share = kept(rare)
+    assert abs(kept(usual) - share) < 0.01 and share >= mixing.KEEP - 1e-9
+    target = {"source": {"s0": 0.5, "s1": 0.25, "s2": 0.24, "new": 0.01}}
+    assert kept(rare, targets=target) > 0.5
+    assert math.isclose(kept(rare, targets=target, keep=0.9), 0.9)
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
