@@ -7,7 +7,9 @@ the state without its first word:
 
     P(w | h) = (1 - backoff) * count(h w) / count(h) + backoff * P(w | h without its first word)
 
-down to smoothed single-word frequencies. A state depends on the last words
+down to smoothed single-word frequencies. For each length of ``h w`` the backoff is
+the share of its occurrences in training that are the only one of their kind: as
+often, a text goes on in a way that was not seen before. A state depends on the last words
 only, so all steps of a left-to-right pass over a block of texts are looked up
 at once. The automaton is never held in one place: each block gets just the
 arcs its own texts can take.
@@ -24,17 +26,20 @@ from ..sources.tables import table_path
 from .blocks import BLOCK_BYTES, bucket_edges, with_blocks
 from .text_arrays import LOWER, hash_runs, hash_words, mix, split_words, text_bytes
 
-ORDER = 2
-BACKOFF = 0.9
+ORDER = 3
 ADDED = 0.1  # added to each word's count, and once more for all unseen words together
 _BEGIN, _END = np.uint64(0xB5297A4D3F84D5B5), np.uint64(0x68E31DA4C2B2AE35)
-_ONE = np.uint64(1)
+
+
+def _lengths(order: int) -> np.uint64:
+    """The low bits of a hash that hold the number of words, less one."""
+    return np.uint64((1 << (order - 1).bit_length()) - 1)
 
 
 def _ngrams(table: pa.Table, order: int):
     """All n-grams of a block: hashes per order and position, distinct ones, and training counts.
 
-    Every text is begin, its words, end. Hashes of single words are even, longer ones odd.
+    Every text is begin, its words, end. The low bits of a hash tell its length, see ``_lengths``.
     """
     words = split_words(*(lambda d, o: (LOWER[d], o))(*text_bytes(table.column("text"))))
     texts = np.arange(table.num_rows)
@@ -48,8 +53,7 @@ def _ngrams(table: pa.Table, order: int):
     grams = []
     for n in range(1, order + 1):
         runs = np.zeros(len(tokens), np.uint64)
-        found = hash_runs(tokens, n)
-        runs[n - 1:] = (found | _ONE) if n > 1 else (found & ~_ONE)
+        runs[n - 1:] = hash_runs(tokens, n) & ~_lengths(order) | np.uint64(n - 1)
         grams.append((runs, place >= n - 1))
     keys, which = np.unique(np.concatenate([g[ok] for g, ok in grams]), return_inverse=True)
     learn = table.column("learn").to_numpy()[of].astype(np.float64)
@@ -76,7 +80,7 @@ def _bucket_totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
     return totals, keys[order][new], sums
 
 
-def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: float = BACKOFF,
+def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: float | None = None,
                 id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Return (doc_id, n_tokens, n_known, train_tokens, base_score, score), one row per input row.
 
@@ -86,10 +90,11 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: flo
     ``base_score`` and ``score`` are log10 probabilities of the text under single
     word frequencies and under the model. Null and empty texts consist of their
     end. With no training rows every token is equally likely. Repeated rows
-    count as often as they occur. Other columns are not read.
+    count as often as they occur. Without ``backoff`` it follows from the counts.
+    Other columns are not read.
     """
     blocks, n = with_blocks(docs, id_col, text_col, block_bytes, F.coalesce(learn, F.lit(False)).alias("learn"))
-    begin_key = int(hash_runs(np.array([_BEGIN]), 1)[0] & ~_ONE)
+    begin_key = int(hash_runs(np.array([_BEGIN]), 1)[0] & ~_lengths(order))
 
     def ask(table: pa.Table) -> pa.Table:
         *_, keys, _, counts = _ngrams(table, order)
@@ -103,23 +108,28 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: flo
             "counts": pa.array([_packed(counts[c]) for c in cut], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
-        """For each block: how often its keys occur elsewhere; and the bucket's tokens and distinct words."""
+        """For each block: how often its keys occur elsewhere; and, for each length, the bucket's totals.
+
+        Totals are all occurrences in training and, of single words, the distinct ones; of longer
+        sequences, those that occur once.
+        """
         sent = [np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")]
         counts = np.concatenate([_unpacked(c.as_py(), len(k)) for c, k in zip(table.column("counts"), sent)])
         totals, distinct, sums = _bucket_totals(np.concatenate(sent), counts)
-        word = (distinct & _ONE == 0) & (distinct != np.uint64(begin_key)) & (sums > 0)
+        length = np.where(distinct == np.uint64(begin_key), order, distinct & _lengths(order)).astype(np.int64)
+        per_length = [(int(sums[length == n].sum()), int((sums[length == n] == 1).sum() if n else (sums[length == n] > 0).sum()))
+                      for n in range(order)]
         at, more, end = [], [], 0
         for keys in sent:
             begin, end = end, end + len(keys)
             other = totals[begin:end] - counts[begin:end]
             at.append(np.packbits(other > 0).tobytes())
             more.append(_packed(other[other > 0]))
-        own = np.arange(len(sent)) == 0
+        own = [[x for pair in per_length for x in pair], *([[0] * 2 * order] * (len(sent) - 1))]
         return pa.table({
             "block": table.column("block"), "bucket": table.column("bucket"),
             "at": pa.array(at, pa.binary()), "more": pa.array(more, pa.binary()),
-            "tokens": pa.array(own * int(sums[word].sum()), pa.int64()),
-            "words": pa.array(own * int(word.sum()), pa.int64())})
+            "totals": pa.array(own, pa.list_(pa.int64()))})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         of, place, grams, keys, which, counts = _ngrams(table, order)
@@ -127,9 +137,11 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: flo
         for b, at, more in zip(*(answers.column(c).to_pylist() for c in ("bucket", "at", "more"))):
             some = edges[b] + np.flatnonzero(np.unpackbits(np.frombuffer(at, np.uint8)))
             counts[some] += _unpacked(more, len(some))
-        tokens, words = answers.column("all")[0].as_py().values()
+        tokens, words, *longer = answers.column("all")[0].as_py()
+        # One more of each kind keeps the backoff above 0 and below 1.
+        backoffs = [(once + 1) / (total + 2) if backoff is None else backoff for total, once in zip(longer[::2], longer[1::2])]
         context, begin, chance = None, 0, None
-        for runs, ok in grams:
+        for (runs, ok), back in zip(grams, [None, *backoffs]):
             seen = np.zeros(len(of))
             seen[ok] = counts[which[begin:begin + ok.sum()]]
             begin += ok.sum()
@@ -139,7 +151,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: flo
             else:
                 state = np.concatenate([[0.0], context[:-1]])
                 arc = ok & (state > 0)
-                chance = np.where(arc, (1 - backoff) * seen / np.maximum(state, 1) + backoff * chance, chance)
+                chance = np.where(arc, (1 - back) * seen / np.maximum(state, 1) + back * chance, chance)
             context = seen
         real = place > 0
         total = lambda x: np.bincount(of[real], x[real], table.num_rows)
@@ -152,8 +164,8 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: flo
 
     answers = (blocks.groupBy("block").applyInArrow(ask, "bucket int, block int, keys binary, counts binary")
                .groupBy("bucket").applyInArrow(
-                   answer, "block int, bucket int, at binary, more binary, tokens long, words long"))
-    sums = answers.agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("words").alias("words"))).scalar()
+                   answer, "block int, bucket int, at binary, more binary, totals array<long>"))
+    sums = answers.agg(F.array(*(F.sum(F.get("totals", F.lit(i))) for i in range(2 * order)))).scalar()
     answers = answers.select("block", "bucket", "at", "more", sums.alias("all"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

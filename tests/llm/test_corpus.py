@@ -126,26 +126,30 @@ def test_repeated_passages_match_a_scan(docs, block_bytes):
     assert {i: (r.n_words, r.n_removed, r.text) for i, r in got.items()} == want
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 22, 3000])
-def test_language_model_probabilities(docs, block_bytes):
-    got = by_id(language_model.score_texts(docs, F.col("doc_id") % 3 != 0, block_bytes=block_bytes))
+@pytest.mark.parametrize("block_bytes,options", [(1 << 22, {}), (3000, {}), (3000, {"order": 2, "backoff": 0.9})])
+def test_language_model_probabilities(docs, block_bytes, options):
+    got = by_id(language_model.score_texts(docs, F.col("doc_id") % 3 != 0, block_bytes=block_bytes, **options))
+    order = options.get("order", 3)
     tokens = {i: [None, *spaced(lower(t)), ""] for i, t in texts()}
-    one, two, before = Counter(), Counter(), Counter()
+    seen = {n: Counter() for n in range(1, order + 1)}
     for i, t in tokens.items():
         if i % 3:
-            one.update(t[1:])
-            two.update(zip(t, t[1:]))
-            before.update(t[:-1])
+            for n in seen:
+                seen[n].update(tuple(t[p:p + n]) for p in range(len(t) - n + 1))
+    one = {w: k for (w,), k in seen[1].items() if w is not None}
     total = sum(one.values())
+    backoff = {n: options.get("backoff", (sum(k == 1 for k in c.values()) + 1) / (sum(c.values()) + 2)) for n, c in seen.items()}
     for i, t in tokens.items():
         base = score = 0.0
-        for h, w in zip(t, t[1:]):
-            p = q = (one[w] + 0.1) / (total + 0.1 * (len(one) + 1))
-            if before[h]:
-                q = 0.1 * two[h, w] / before[h] + 0.9 * p
+        for at in range(1, len(t)):
+            p = q = (one.get(t[at], 0) + 0.1) / (total + 0.1 * (len(one) + 1))
+            for n in range(2, min(order, at + 1) + 1):
+                run = tuple(t[at - n + 1:at + 1])
+                if seen[n - 1][run[:-1]]:
+                    q = (1 - backoff[n]) * seen[n][run] / seen[n - 1][run[:-1]] + backoff[n] * q
             base, score = base + math.log10(p), score + math.log10(q)
         r = got[i]
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t) - 1, sum(one[w] > 0 for w in t[1:]), total)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t) - 1, sum(w in one for w in t[1:]), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and math.isclose(r.score, score, rel_tol=1e-9)
 
 
