@@ -7,7 +7,8 @@ evenly (chi-squared), do they change between the alphabet's halves as often as
 chance has it (runs), and are neighbours independent (serial correlation)? A
 string is only let go if the tests reject randomness under false-discovery
 control over all strings of the corpus, in which longer strings, on which the
-tests are more powerful, must show stronger evidence.
+tests are more powerful, must show stronger evidence. The weights for that are
+bounded and average 1, so a few very long strings do not change what is found.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ LONG = r"[A-Za-z0-9+/_-]{20,}"
 ALPHABETS = {"hex": (r"^[0-9a-f]+$|^[0-9A-F]+$", 16), "base32": (r"^[A-Z2-7]+$", 32),
              "base36": (r"^[a-z0-9]+$|^[A-Z0-9]+$", 36), "base64": (r"", 64)}
 FALSE_DISCOVERIES = 0.05
+#: Strings longer than this need no stronger evidence than strings of this length.
+LONGEST_WEIGHTED = 80
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -78,7 +81,7 @@ def _randomness(string: Column) -> Column:
         # Wilson and Hilferty: the cube root of a chi-squared value is close to normal.
         uneven = (F.pow(F.greatest(chi, F.lit(0.0)) / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
         pairs = F.arrays_zip(F.slice(codes, 1, s["n"] - 1).alias("a"), F.slice(codes, 2, s["n"] - 1).alias("b"))
-        mean = F.aggregate(codes, F.lit(0.0), lambda a, x: a + x) / n
+        mean = s["mean"]
         above = F.size(F.filter(codes, lambda x: x > mean)).cast("double")
         changes = F.size(F.filter(pairs, lambda p: (p["a"] > mean) != (p["b"] > mean))).cast("double")
         expected = 2 * above * (n - above) / n
@@ -90,7 +93,10 @@ def _randomness(string: Column) -> Column:
         return F.least(F.lit(1.0), 3 * F.least(_tail(uneven), both((changes - expected) / spread), both(serial)))
 
     codes = F.transform(F.split(string, ""), lambda c: F.ascii(c).cast("double"))
-    return _let(F.struct(codes.alias("codes"), F.length(string).alias("n"), size.alias("k")), tested)
+    # The mean is computed before the tests: inside them it would be summed up again for every character.
+    return _let(F.struct(codes.alias("codes"), F.length(string).alias("n"), size.alias("k")), lambda s: _let(F.struct(
+        *(s[c].alias(c) for c in ("codes", "n", "k")),
+        (F.aggregate(s["codes"], F.lit(0.0), lambda a, x: a + x) / s["n"]).alias("mean")), tested))
 
 
 def find_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES,
@@ -117,14 +123,15 @@ def find_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES,
     found = found.checkpoint()
 
     strings = found.select("doc_id", F.explode("long").alias("m")).select("doc_id", "m.*")
-    count, mean = strings.agg(F.count("*"), F.avg("size")).first()
-    # Benjamini and Hochberg with weights: a string's p-value counts in proportion to its length.
-    weighted = lambda m: m["p"] * m["size"] / F.lit(float(mean or 1))
-    ranked = number_rows(strings.withColumn("weighted", F.col("p") * F.col("size") / float(mean or 1)),
+    # Benjamini and Hochberg with weights: a p-value is divided by its string's weight, which falls with the length.
+    capped = lambda size: F.least(size, F.lit(LONGEST_WEIGHTED)).cast("double")
+    count, mean = strings.agg(F.count("*"), F.avg(1 / capped(F.col("size")))).first()
+    weighted = lambda p, size: p * capped(size) * F.lit(float(mean or 1))
+    ranked = number_rows(strings.withColumn("weighted", weighted(F.col("p"), F.col("size"))),
                          ["weighted", "doc_id", "start"], "rank")
     limit = ranked.where(F.col("weighted") <= F.col("rank") * false_discoveries / max(count, 1)).agg(
         F.max("weighted")).first()[0]
-    random = F.filter("long", lambda m: weighted(m) > F.lit(-1.0 if limit is None else limit))
+    random = F.filter("long", lambda m: weighted(m["p"], m["size"]) > F.lit(-1.0 if limit is None else limit))
     plain = lambda ms: F.transform(ms, lambda m: F.struct(
         m["start"].alias("start"), m["order"].alias("order"), end(m).alias("end"), m["kind"].alias("kind")))
     return found.select("doc_id", F.array_sort(F.concat(plain(F.col("base")), plain(random))).alias("spans"))

@@ -233,6 +233,18 @@ def test_secrets_by_pattern_and_by_randomness(spark):
     assert spans == {1: [("random", 2, 48)], 2: [("assign", 0, 23)], 3: [("access", 0, 20)], 4: [("hex", 0, 32)], 5: [], 6: [], 7: []}
 
 
+def test_a_very_long_string_does_not_hide_short_keys(spark):
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    made_up = random.Random(11)
+    rows = [(i, "".join(made_up.choices(letters, k=38)) + "7q") for i in range(20)]
+    blob = (1000, "".join(made_up.choices(letters, k=20_000)))
+
+    def found(table):
+        return {i for i, r in by_id(secrets.find_secrets(spark.createDataFrame(table, "doc_id int, text string"))).items() if r.spans}
+    alone = found(rows)
+    assert len(alone) >= 19 and found([*rows, blob]) - {1000} == alone
+
+
 def test_fingerprints_follow_order(spark):
     words = prose(400).split(" ")
     rows = [(1, " ".join(words)), (2, " ".join(words)), (3, " ".join(words[:380])), (4, " ".join(R.sample(words, 400))), (5, None), (6, "")]
