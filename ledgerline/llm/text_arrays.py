@@ -170,9 +170,12 @@ def join_kept(words: Words, keep: np.ndarray) -> pa.Array:
 
 def small_parts(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = 1 << 23) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``max_bytes`` of text, or one longer text."""
+    """Cut batches so that each holds at most ``max_bytes`` of text, or one longer text.
+
+    ``column`` may name a field of a struct column, as in ``document.text``.
+    """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.binary_length(column_of(batch, column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes.astype(np.int64))
         i = 0
         while i < len(sizes):
@@ -180,3 +183,9 @@ def small_parts(batches: Iterator[pa.RecordBatch], column: str = "text",
             j = max(i + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
             yield batch.slice(i, j - i)
             i = j
+
+
+def column_of(batch: pa.RecordBatch, path: str) -> pa.Array:
+    """A column, or a field of a struct column."""
+    name, *fields = path.split(".")
+    return pc.struct_field(batch.column(name), fields) if fields else batch.column(name)

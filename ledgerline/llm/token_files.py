@@ -63,7 +63,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def encode(batches):
         encoder = tokenizer_for(tokenizer)
         start, part, held = 0, 0, []
-        for rows in small_parts(batches):
+        for rows in small_parts(batches, max_bytes=1 << 22):
             part = rows.column("part")[0].as_py()
             ids, counts = encoder.encode(*text_bytes(rows.column("text")))
             ids = np.insert(ids, np.cumsum(counts), np.uint32(end_id))
@@ -71,6 +71,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             if sum(len(h[2]) for h in held) >= SEGMENT:
                 yield _segment(part, start, *_joined(held))
                 start, held = start + sum(len(h[2]) for h in held), []
+        encoder.forget()  # workers live on, and later tasks need the memory
         if held:
             yield _segment(part, start, *_joined(held))
 

@@ -13,7 +13,8 @@ import numpy as np
 
 from .text_arrays import SPACED, Words, hash_words
 
-MAX_KNOWN = 4_000_000  # parts remembered by a worker before it starts afresh
+CACHE_BYTES = 48 << 20  # of arrays of known parts, beyond which a worker starts afresh
+LEARN = 20_000  # parts encoded at a time; the tokenizer's own results take hundreds of bytes for each
 _tokenizers: dict[str, "PartTokenizer"] = {}
 
 
@@ -51,8 +52,8 @@ class PartTokenizer:
         self.known, self.at, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
 
-    def _learn(self, parts: Words, hashes: np.ndarray, which: np.ndarray) -> None:
-        """Encode the parts ``which``; those between white space and a word's end in one go."""
+    def _ids(self, parts: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the parts ``which`` and how many each has; those between white space and a word's end in one go."""
         data, starts, ends = parts.data, parts.starts[which], parts.ends[which]
         open_ = ~SPACED[data[starts]] & SPACED[data[ends - 1]]
         sizes = (ends - starts)[open_]
@@ -67,8 +68,15 @@ class PartTokenizer:
         size[~open_] = [len(f) for f in found[bool(len(source)):]]
         order = np.concatenate([np.flatnonzero(open_), np.flatnonzero(~open_)])
         at = np.empty(len(which), np.int64)
-        at[order] = len(self.pool) + np.cumsum(size[order]) - size[order]
-        self.pool = np.concatenate([self.pool, *found])
+        at[order] = np.cumsum(size[order]) - size[order]
+        ids = np.concatenate(found)
+        return ids[np.arange(len(ids)) + np.repeat(at - (np.cumsum(size) - size), size)], size
+
+    def _learn(self, parts: Words, hashes: np.ndarray, which: np.ndarray) -> None:
+        found = [self._ids(parts, which[i:i + LEARN]) for i in range(0, len(which), LEARN)]
+        size = np.concatenate([s for _, s in found])
+        at = len(self.pool) + np.cumsum(size) - size
+        self.pool = np.concatenate([self.pool, *(ids for ids, _ in found)])
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
         self.known = known[order]
@@ -86,7 +94,7 @@ class PartTokenizer:
         edges = np.flatnonzero(cut)
         parts = Words(data, edges[:-1], edges[1:], np.searchsorted(edges, offsets))
         distinct, first, which = np.unique(hash_words(parts), return_index=True, return_inverse=True)
-        if len(self.known) > MAX_KNOWN:
+        if sum(a.nbytes for a in (self.known, self.at, self.size, self.pool)) > CACHE_BYTES:
             self.forget()
         place = np.searchsorted(self.known, distinct)
         new = np.ones(len(distinct), bool)

@@ -15,15 +15,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ..session import work_dir
 from ..sources.tables import table_path
 from .fuzzy_lexicon import EXACT, FuzzyLexicon
+from .text_arrays import column_of, small_parts
 
 #: About so many labelled documents are learned from, chosen by a hash of their ids.
 SAMPLE_ROWS = 20_000
 SHORTEST, PURE, FEWEST = 3, 0.5, 5  # letters of an entry; toxic share of its contexts, at least; toxic contexts
 WINDOW = 60  # characters looked at before and after a hit
+MAX_KNOWN = 200_000  # words whose match a worker remembers
 QUOTED = 0.3  # what a quoted or reported hit counts
 WORD = re.compile(r"\w+")
 QUOTES = re.compile(r"[\"“”„«»‘’]")
@@ -67,13 +70,16 @@ def _lexicon(sample: DataFrame) -> list[str]:
     return entries
 
 
-def _features(docs: DataFrame, entries: list[str], keep: str) -> DataFrame:
-    """Hits of each text: the weightiest and the sum, for exact and misspelled ones."""
+def _features(docs: DataFrame, entries: list[str]) -> DataFrame:
+    """Hits of each text: the weightiest and the sum, for exact and misspelled ones.
+
+    Rows come back whole as ``document``, so that their text is sent only once.
+    """
     def measure(batches):
         lexicon, known = FuzzyLexicon(entries), {}
-        for batch in batches:
+        for batch in small_parts(batches, "document.text"):
             rows = np.zeros((batch.num_rows, 4))
-            for row, text in zip(rows, batch.column("text")):
+            for row, text in zip(rows, column_of(batch, "document.text")):
                 text = text.as_py() or ""
                 lower = text.lower()
                 words = set(WORD.findall(lower))
@@ -88,12 +94,13 @@ def _features(docs: DataFrame, entries: list[str], keep: str) -> DataFrame:
                         at = 0 if known[m[0]] == EXACT else 2
                         row[at] = max(row[at], weight)
                         row[at + 1] += weight
-                if len(known) > 1_000_000:
+                if len(known) > MAX_KNOWN:
                     known.clear()
             rows[:, 1::2] = np.log1p(rows[:, 1::2])
-            yield pa.RecordBatch.from_arrays([batch.column(keep), *(pa.array(c) for c in rows.T)], [keep, *_FEATURES])
-    kind = dict(docs.dtypes)[keep]
-    return docs.select(keep, "text").mapInArrow(measure, f"{keep} {kind}, " + ", ".join(f"{f} double" for f in _FEATURES))
+            yield pa.RecordBatch.from_arrays([batch.column("document"), *(pa.array(c) for c in rows.T)], ["document", *_FEATURES])
+    rows = docs.select(F.struct("*").alias("document"))
+    schema = StructType([*rows.schema, *(StructField(f, DoubleType()) for f in _FEATURES)])
+    return rows.mapInArrow(measure, schema)
 
 
 def _regression(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -124,9 +131,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column | None = N
     sample = (docs.select(F.col("doc_id"), F.col("text")).join(F.broadcast(chosen), "doc_id")  # bounded by sample_rows
               .select("toxic", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["text"]).checkpoint())
     entries = _lexicon(sample)
-    hits = _features(sample, entries, "toxic").toPandas()
+    hits = _features(sample, entries).select("document.toxic", *_FEATURES).toPandas()
     weights = _regression(hits[_FEATURES].to_numpy(), hits["toxic"].to_numpy()) if len(hits) else None
-    found = _features(docs.select(F.struct("*").alias("document"), F.col("text")), entries, "document")
+    found = _features(docs, entries)
     if weights is None:
         return found.select("document", F.lit(0.0).alias("score"))
     evidence = F.lit(float(weights[0]))
