@@ -8,23 +8,25 @@ Every file of the scanned zones is matched to the ledger by, in order:
                                                   -> ``tracked``
 4. otherwise it is adopted as a new ``fetched`` row -> ``adopted``
 
-A sequential walk would also see its own adoptions: a later file with the
-same bytes as an adopted one is ``renamed`` onto the adopted row. That
-dependency only runs within one content hash, so it is resolved with one
-aggregate per hash instead of a loop: the first file (in walk order) of a
-hash whose adoption id is new is adopted, later files of that hash are
-renamed onto it. Walk order is (account, zone rank, name).
+Files are taken one after the other (account, zone rank, name), and each adoption
+changes what later files meet: a file with the same bytes is ``renamed`` onto the
+adopted row, until a different file with the same adoption id takes that row
+over. ``follow_adoptions`` gives the result of that walk without taking all files
+in turn.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.components import connected_components
 from ..functions.text import stem
-from ..sources.tables import LEDGER_COLUMNS
+from ..session import work_dir
+from ..sources.tables import LEDGER_COLUMNS, ledger_rows
 from .captures import file_token
 from .files import SCANNED_ZONES
 
@@ -33,71 +35,102 @@ def _rank(zones: list[str]) -> Column:
     return F.array_position(F.array(*[F.lit(z) for z in zones]), F.col("zone"))
 
 
+def chosen_files(files: DataFrame, zones: list[str] = SCANNED_ZONES) -> DataFrame:
+    """The files of the scanned zones with their adoption ids; of equal names in an account the later zone's."""
+    token = file_token(stem(F.col("filename")))
+    return (files.filter(F.col("zone").isin(*zones)).withColumn("zone_rank", _rank(zones))
+            .groupBy("account_id", "filename")
+            .agg(F.max_by(F.struct("path", "zone_rank", "sha256"), "zone_rank").alias("w"))
+            .select("account_id", "filename", "w.path", "w.zone_rank", "w.sha256", token.alias("token"))
+            .withColumn("aid", F.coalesce("token", F.concat(F.lit("manual_"), F.substring("sha256", 1, 12)))))
+
+
+def _walk(batches):
+    """Take the files of each component in order; memory holds one component's rows, not its files."""
+    component, holder, held = None, {}, {}  # hash -> row that has it, row -> its hash
+    for batch in batches:
+        outcomes, rows = [], []
+        for part, sha, aid, blocked in zip(*(batch.column(c).to_pylist() for c in ("component", "sha256", "aid", "blocked"))):
+            if part != component:
+                component, holder, held = part, {}, {}
+            if sha in holder:
+                outcomes.append("renamed")
+                rows.append(holder[sha])
+                continue
+            rows.append(aid)
+            outcomes.append("tracked" if blocked else "adopted")
+            if not blocked:
+                holder.pop(held.get(aid), None)
+                holder[sha], held[aid] = aid, sha
+        yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(outcomes, pa.string()), pa.array(rows, pa.string())],
+                                         ["path", "outcome", "order_id"])
+
+
+def follow_adoptions(files: DataFrame) -> DataFrame:
+    """Add ``outcome`` and ``order_id`` to files that the ledger does not know when the walk begins.
+
+    ``files`` has one row per path with ``sha256``, adoption id ``aid``, ``blocked``
+    (the ledger has a row with that id, which keeps its content) and ``o``, the
+    order of the walk. Where no id stands for two contents, the first file of a
+    content that may be adopted gets the row and later copies are renamed onto it:
+    one aggregate per content, however often it occurs. Only contents that share an
+    id with others depend on the order of events. They fall into components,
+    which are walked in parallel.
+    """
+    open_ = files.where("not blocked").select("aid", "sha256")
+    shared = open_.groupBy("aid").agg(F.min("sha256").alias("a"), F.max("sha256").alias("b")).where("a < b")
+    disputed = open_.join(shared, "aid", "left_semi").select("sha256").distinct().checkpoint()
+
+    plain = files.join(disputed, "sha256", "left_anti")
+    first = plain.where("not blocked").groupBy("sha256").agg(F.min("o").alias("first"), F.min_by("aid", "o").alias("row"))
+    later = F.coalesce(F.col("o") > F.col("first"), F.lit(False))
+    plain = plain.join(first, "sha256", "left").select(
+        "path", F.when(later, "renamed").when(F.col("blocked"), "tracked").otherwise("adopted").alias("outcome"),
+        F.when(later, F.col("row")).otherwise(F.col("aid")).alias("order_id"))
+
+    contents = files.join(disputed, "sha256", "left_semi")
+    edges = contents.where("not blocked").select(F.concat(F.lit("content "), "sha256"), F.concat(F.lit("row "), "aid"))
+    parts = connected_components(edges).where("node like 'content %'").select(
+        F.substring_index("node", " ", -1).alias("sha256"), "component")
+    walked = (contents.join(parts, "sha256").repartition("component").sortWithinPartitions("component", "o")
+              .select("path", "component", "sha256", "aid", "blocked").mapInArrow(_walk, "path string, outcome string, order_id string"))
+    return files.join(plain.unionByName(walked), "path")
+
+
+def adopted_rows(files: DataFrame) -> DataFrame:
+    """What adopted rows hold after the walk: the last adopted content, the last name, the first file's account."""
+    adopted = F.col("outcome") == "adopted"
+    begun, taken = F.when(adopted, F.col("o")), F.when(F.col("outcome").isin("adopted", "renamed"), F.col("o"))
+    return (files.groupBy("order_id").agg(
+        F.min_by("account_id", begun).alias("account_id"), F.max_by("sha256", begun).alias("sha256"),
+        F.max_by("filename", taken).alias("filename"),
+        F.min_by(F.when(F.col("filename").contains("ORD"), "Blinkit").otherwise("Unknown"), begun).alias("merchant"),
+        F.max(adopted).alias("new")).where("new").drop("new"))
+
+
 def reconcile(files: DataFrame, ledger: DataFrame, now: dt.datetime,
               zones: list[str] = SCANNED_ZONES) -> tuple[DataFrame, DataFrame]:
     """Return (outcome per file: path, outcome, order_id; next ledger)."""
-    order = F.struct("account_id", "zone_rank", "filename")
-    winners = (files.filter(F.col("zone").isin(*zones)).withColumn("zone_rank", _rank(zones))
-               .groupBy("account_id", "filename")
-               .agg(F.max_by(F.struct("path", "zone_rank", "sha256"), "zone_rank").alias("w"))
-               .select("account_id", "filename", "w.path", "w.zone_rank", "w.sha256"))
-    ids = ledger.select(F.col("order_id").alias("__id"), F.lit(True).alias("__known")).distinct()
+    work_dir(files.sparkSession)
+    ids = ledger.select(F.col("order_id").alias("__id")).distinct()
     by_hash = (ledger.filter(F.col("sha256").isNotNull()).groupBy("sha256")
                .agg(F.min_by("order_id", F.struct("created_at", "order_id")).alias("__target")))
-    token = file_token(stem(F.col("filename")))
-    f = (winners.withColumn("token", token)
-         .withColumn("aid", F.coalesce(F.col("token"),
-                                       F.concat(F.lit("manual_"), F.substring("sha256", 1, 12))))
-         .join(ids.withColumnRenamed("__known", "token_known"), F.col("token") == F.col("__id"),
-               "left").drop("__id")
-         .join(ids.withColumnRenamed("__known", "aid_known"), F.col("aid") == F.col("__id"),
-               "left").drop("__id")
-         .join(by_hash, "sha256", "left")
-         .withColumn("o", order))
-    t1 = F.coalesce(F.col("token_known"), F.lit(False))
-    hit = F.col("__target").isNotNull()
-    rest = f.filter(~t1 & ~hit)
-    first = (rest.filter(F.col("aid_known").isNull())
-             .groupBy("sha256").agg(F.min("o").alias("first_o"),
-                                   F.min_by("aid", "o").alias("first_aid")))
-    f = f.join(first, "sha256", "left")
-    after_first = F.col("first_o").isNotNull() & (F.col("o") > F.col("first_o"))
-    outcome = (F.when(t1, "tracked").when(hit, "renamed")
-               .when(after_first, "renamed")
-               .when(F.col("o") == F.col("first_o"), "adopted")
-               .otherwise("tracked"))
-    target = (F.when(t1, F.col("token")).when(hit, F.col("__target"))
-              .when(after_first, F.col("first_aid")).otherwise(F.col("aid")))
-    f = f.withColumn("outcome", outcome).withColumn("order_id", target).persist()
-    outcomes = f.select("path", "outcome", "order_id")
-
-    # Ledger changes: adopted rows (last adoption of an id gives hash), and the
-    # last file in walk order that lands on a row gives its name.
-    adopted = (f.filter(F.col("outcome") == "adopted").groupBy("order_id").agg(
-        F.min_by("account_id", "o").alias("a_account"),
-        F.max_by("sha256", "o").alias("a_sha"),
-        F.max_by(F.when(F.col("filename").contains("ORD"), F.lit("Blinkit"))
-                 .otherwise(F.lit("Unknown")), "o").alias("a_merchant")))
-    named = (f.filter(F.col("outcome").isin("adopted", "renamed")).groupBy("order_id")
-             .agg(F.max_by("filename", "o").alias("n_filename")))
+    f = (chosen_files(files, zones).withColumn("o", F.struct("account_id", "zone_rank", "filename"))
+         .join(ids, F.col("aid") == F.col("__id"), "left").withColumn("blocked", F.col("__id").isNotNull()).drop("__id")
+         .join(by_hash, "sha256", "left").checkpoint())
+    tracked = F.col("token").isNotNull() & F.col("blocked")
+    known = f.where(tracked | F.col("__target").isNotNull()).select(
+        "*", F.when(tracked, "tracked").otherwise("renamed").alias("outcome"),
+        F.when(tracked, F.col("token")).otherwise(F.col("__target")).alias("order_id"))
+    rest = follow_adoptions(f.where(~tracked & F.col("__target").isNull()))
+    f = known.unionByName(rest).checkpoint()
+
+    named = (f.where("outcome = 'renamed'").groupBy("order_id").agg(F.max_by("filename", "o").alias("n_filename")))
     now_ts = F.lit(now).cast("timestamp")
-    renamed = ledger.join(named, "order_id", "left")
     hit_row = F.col("n_filename").isNotNull()
-    old = renamed.select(*[
+    old = ledger.join(named, "order_id", "left").select(*[
         F.when(hit_row, F.col("n_filename")).otherwise(F.col(c)).alias(c) if c == "filename"
         else F.when(hit_row, now_ts).otherwise(F.col(c)).alias(c) if c == "updated_at"
         else F.col(c) for c in LEDGER_COLUMNS])
-    new_rows = (adopted.join(named, "order_id", "left")
-                .join(ids, F.col("order_id") == F.col("__id"), "left_anti")
-                .select("order_id", F.col("a_account").alias("account_id"),
-                        F.col("a_sha").alias("sha256"), F.col("n_filename").alias("filename"),
-                        F.col("a_merchant").alias("merchant"),
-                        *[F.lit(None).cast(t).alias(c) for c, t in [
-                            ("date", "date"), ("order_time", "string"), ("currency", "string"),
-                            ("listing_amount", "decimal(18,2)"), ("pdf_amount", "decimal(18,2)"),
-                            ("chosen_amount", "decimal(18,2)"), ("amount_source", "string"),
-                            ("receipt_type", "string")]],
-                        F.lit("fetched").alias("status"), F.lit(None).cast("string")
-                        .alias("draft_url"), now_ts.alias("created_at"),
-                        now_ts.alias("updated_at")))
-    return outcomes, old.unionByName(new_rows.select(*LEDGER_COLUMNS))
+    new = adopted_rows(f).withColumn("status", F.lit("fetched"))
+    return f.select("path", "outcome", "order_id"), old.unionByName(ledger_rows(new, now))

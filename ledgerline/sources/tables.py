@@ -7,9 +7,11 @@ instead of failing the job.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MONEY = "DECIMAL(18,2)"
 
@@ -64,6 +66,14 @@ def columns(name: str) -> list[str]:
 LEDGER_COLUMNS = columns("ledger")
 
 
+def ledger_rows(rows: DataFrame, now: dt.datetime) -> DataFrame:
+    """New ledger rows from some of their columns; the others are null, both times are ``now``."""
+    rows = rows.withColumns({c: F.lit(now).cast("timestamp") for c in ("created_at", "updated_at")})
+    empty = rows.sparkSession.createDataFrame([], SCHEMAS["ledger"])
+    return rows.select(*(F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in empty.schema))
+
+
 def table_path(root: str, name: str) -> str:
     """Path of one table file under a folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
