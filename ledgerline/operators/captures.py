@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.broadcast import bounded_broadcast
 from ..functions.text import MONEY, blank_to_null
 
 # Phrases of the storefront's login overlay (matched case-sensitively).
@@ -143,6 +144,39 @@ def normalize_listings(cards: DataFrame, ref_year: int | Column) -> DataFrame:
     return cards.select("capture_id", "position", *[c.alias(n) for n, c in v.items()])
 
 
+def ordered_at(zone: str) -> Column:
+    """The instant of a card's ``date_text``, which has no year, as seen at ``captured_at``.
+
+    The time is read in ``zone`` and lies in the capture's local year, or in the
+    year before where it would be later than the capture. Null without a readable
+    time, or where that year lacks the day.
+    """
+    listed = listing_values(2024)["listed_at"]  # a leap year, so that every day of a calendar is valid
+    seen = F.from_utc_timestamp("captured_at", zone)
+    pattern = "MM-dd HH:mm:ss.SSSSSS"
+    year = F.year(seen) - (F.date_format(listed, pattern) > F.date_format(seen, pattern)).cast("int")
+    local = F.try_make_timestamp_ntz(year, F.month(listed), F.dayofmonth(listed), F.hour(listed), F.minute(listed), F.lit(0))
+    return F.to_utc_timestamp(local.cast("timestamp"), zone)
+
+
+def missed_orders(cards: DataFrame, downloads: DataFrame, cursors: DataFrame, zone: str) -> DataFrame:
+    """Orders that no load will fetch any more: listed before the cursor, and never downloaded.
+
+    An order is all cards of an account with equal short id and date text; the
+    first one stands for it. It counts as downloaded if any of its cards brought a
+    file. Orders without a readable time are left out, as every load still takes them.
+    """
+    order = ["account_id", "short_id", "date_text"]
+    dated = cards.where("date_text is not null")
+    brought = downloads.where("sha256 is not null").select("capture_id", "position").distinct()
+    fetched = dated.join(brought, ["capture_id", "position"]).select(*order).distinct()
+    marks = cursors.select("account_id", "merchant", "last_fetched_at").distinct()
+    return (dedupe_listings(dated).join(fetched, order, "left_anti")
+            .withColumn("ordered_at", ordered_at(zone)).where("ordered_at is not null")
+            .join(bounded_broadcast(marks), ["account_id", "merchant"]).where("ordered_at < last_fetched_at")
+            .select("capture_id", "position", "account_id", "ordered_at", listing_values(2024)["amount"].alias("amount")))
+
+
 def dedupe_listings(cards: DataFrame, key: tuple[str, ...] = ("short_id", "date_text")) -> DataFrame:
     """Keep the first card per account and key by (captured_at, capture_id, position).
 

@@ -92,15 +92,9 @@ def resolve_auto(ledger: DataFrame, as_of: dt.date, tolerance: Decimal = TOLERAN
 
 # ----------------------------------------------------------------- policy
 
-def with_policy(df: DataFrame, policy: DataFrame, raw: str = "raw_amount",
-                source: str = "amount_source", rtype: str = "receipt_type",
-                fallback: str = FALLBACK_TYPE) -> DataFrame:
-    """Add ``chosen_amount``, ``policy_source`` and ``policy_status`` for ``raw``.
+def join_policy(df: DataFrame, policy: DataFrame, rtype: str = "receipt_type", fallback: str = FALLBACK_TYPE) -> DataFrame:
+    """Add the policy row of exactly the row's type, else the ``fallback`` row, as ``__pmax``, ``__pmin`` and ``__pact``.
 
-    The policy row is the one whose receipt_type equals the row's exactly,
-    otherwise the ``fallback`` row. At or above ``limit_min`` the row's action
-    applies ('hold' keeps the amount and holds it for approval, anything else
-    caps it); between ``exact_max`` and ``limit_min`` the amount is capped.
     The policy is a small configuration table, broadcast after a size check.
     """
     small = policy.limit(MAX_POLICY_ROWS + 1).count() <= MAX_POLICY_ROWS
@@ -115,7 +109,19 @@ def with_policy(df: DataFrame, policy: DataFrame, raw: str = "raw_amount",
     rules = ship(policy.select(
         F.col("receipt_type").alias("__pkey"), F.col("exact_max").alias("__pmax"),
         F.col("limit_min").alias("__pmin"), F.col("over_limit_action").alias("__pact")))
-    joined = keyed.join(rules, "__pkey", "left")
+    return keyed.join(rules, "__pkey", "left").drop("__pkey")
+
+
+def with_policy(df: DataFrame, policy: DataFrame, raw: str = "raw_amount",
+                source: str = "amount_source", rtype: str = "receipt_type",
+                fallback: str = FALLBACK_TYPE) -> DataFrame:
+    """Add ``chosen_amount``, ``policy_source`` and ``policy_status`` for ``raw``.
+
+    At or above ``limit_min`` the row's action applies ('hold' keeps the amount
+    and holds it for approval, anything else caps it); between ``exact_max`` and
+    ``limit_min`` the amount is capped.
+    """
+    joined = join_policy(df, policy, rtype, fallback)
     x, mx, mn = F.col(raw), F.col("__pmax"), F.col("__pmin")
     hold = F.col("__pact") == F.lit("hold")
     over = x >= mn
@@ -128,7 +134,7 @@ def with_policy(df: DataFrame, policy: DataFrame, raw: str = "raw_amount",
                         .otherwise(F.col(source)))
             .withColumn("policy_status",
                         F.when(over & hold, F.lit("needs_approval")).otherwise(F.lit("verified")))
-            .drop("__pkey", "__pmax", "__pmin", "__pact"))
+            .drop("__pmax", "__pmin", "__pact"))
 
 
 def apply_policy(ledger: DataFrame, policy: DataFrame) -> DataFrame:
@@ -143,6 +149,12 @@ def apply_policy(ledger: DataFrame, policy: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- automatic verification
 
+def raw_amount(tolerance: Decimal = TOLERANCE) -> Column:
+    """The amount that automatic verification puts before the policy: the invoice's if both match."""
+    listing, pdf = F.col("listing_amount"), F.col("pdf_amount")
+    return F.when(_matched(tolerance), pdf).otherwise(F.coalesce(listing, pdf))
+
+
 def verify_auto(ledger: DataFrame, policy: DataFrame, as_of: dt.date,
                 tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Decide every parsed receipt without a reviewer.
@@ -153,7 +165,7 @@ def verify_auto(ledger: DataFrame, policy: DataFrame, as_of: dt.date,
     listing, pdf = F.col("listing_amount"), F.col("pdf_amount")
     matched = _matched(tolerance)
     rows = (_parsed(ledger)
-            .withColumn("raw_amount", F.when(matched, pdf).otherwise(F.coalesce(listing, pdf)))
+            .withColumn("raw_amount", raw_amount(tolerance))
             .withColumn("amount_source",
                         F.when(matched, F.lit("match"))
                          .when(listing.isNotNull(), F.lit("listing"))

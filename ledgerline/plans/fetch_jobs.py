@@ -15,7 +15,7 @@ from ..sources.tables import LEDGER_COLUMNS, Tables
 from . import store
 from .file_jobs import inventory
 from .invoice_jobs import documents
-from .params import NOW, REF_YEAR, STOREFRONT_HOST
+from .params import NOW, REF_YEAR, STOREFRONT_HOST, STOREFRONT_ZONE
 
 
 def cards(t: Tables) -> DataFrame:
@@ -100,6 +100,12 @@ def cursor_lag_job(spark: SparkSession, root: str) -> DataFrame:
     return C.cursor_lag(t.fetch_cursors, kept, C.normalize_listings(kept, REF_YEAR))
 
 
+def find_missed_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Storefront orders before the fetch cursor that were never downloaded."""
+    t = Tables(spark, root)
+    return C.missed_orders(cards(t), t.order_downloads, t.fetch_cursors, STOREFRONT_ZONE)
+
+
 def plan_download_names(new: DataFrame, normalized: DataFrame, totals: DataFrame,
                         prefix: str = "Blinkit") -> DataFrame:
     """Canonical names for fresh downloads from the card's time and the better amount.

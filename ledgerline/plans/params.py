@@ -10,5 +10,6 @@ AS_OF = dt.date(2026, 6, 1)
 NOW = dt.datetime(2026, 6, 1, 0, 0, 0)
 REF_YEAR = 2026
 STOREFRONT_HOST = "grocer.example"
+STOREFRONT_ZONE = "Asia/Kolkata"
 PROJECT_CODE = "GEN-001"
 LOCATION = "India"

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import reviews as R
 from ..operators import verify as V
 from ..session import scratch_dir
 from ..sources.tables import LEDGER_COLUMNS, Tables
@@ -100,6 +101,18 @@ def verify_receipts_auto_job(spark: SparkSession, root: str) -> DataFrame:
     return decided.select("order_id", "status", "chosen_amount", "amount_source", "date")
 
 
+def policy_what_if_job(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of the parsed receipts under each alternative policy, and how many it would change."""
+    t = _tables(spark, root)
+    return R.policy_outcomes(t.ledger, t.expense_policy, t.policy_candidates)
+
+
+def reviewer_turnaround_job(spark: SparkSession, root: str) -> DataFrame:
+    """How long reviewers take to answer flagged receipts, per account and reason."""
+    t = _tables(spark, root)
+    return R.reviewer_turnaround(t.review_flags, t.review_decisions)
+
+
 def verify_receipts_reviewed_job(spark: SparkSession, root: str) -> DataFrame:
     """Decide parsed rows with reviewers' answers; writes the next ledger version."""
     t = _tables(spark, root)
@@ -352,3 +365,50 @@ SELECT order_id,
        date, reason
 FROM pol
 """
+
+POLICY_WHAT_IF_SQL = """
+WITH base AS (SELECT DISTINCT * FROM expense_policy), cand AS (SELECT DISTINCT * FROM policy_candidates),
+names AS (SELECT DISTINCT candidate FROM cand),
+rules AS (
+  SELECT * FROM cand
+  UNION ALL
+  SELECT n.candidate, b.* FROM names n, base b
+  WHERE NOT EXISTS (SELECT 1 FROM cand c WHERE c.candidate = n.candidate AND c.receipt_type = b.receipt_type)
+  UNION ALL
+  SELECT NULL, * FROM base
+), raw AS (
+  SELECT order_id, receipt_type,
+         CASE WHEN abs(listing_amount - pdf_amount) < 1 AND date IS NOT NULL THEN pdf_amount
+              ELSE coalesce(listing_amount, pdf_amount) END AS x
+  FROM ledger WHERE status = 'parsed'
+), decided AS (
+  SELECT r.order_id, p.candidate,
+         CASE WHEN x IS NULL THEN 'skipped'
+              WHEN x >= limit_min THEN CASE WHEN over_limit_action = 'cap' THEN 'capped' ELSE 'held' END
+              WHEN x > exact_max THEN 'capped' ELSE 'exact' END AS outcome,
+         CASE WHEN outcome = 'capped' THEN exact_max ELSE x END AS amount
+  FROM raw r JOIN rules p ON p.receipt_type = r.receipt_type
+    OR (p.receipt_type = 'snacks' AND NOT EXISTS (
+          SELECT 1 FROM rules q WHERE q.candidate IS NOT DISTINCT FROM p.candidate AND q.receipt_type = r.receipt_type))
+)
+SELECT d.candidate, d.outcome, count(*) AS receipts, sum(d.amount) AS total,
+       count(*) FILTER (d.outcome <> b.outcome OR d.amount IS DISTINCT FROM b.amount) AS changed
+FROM decided d JOIN decided b ON b.candidate IS NULL AND b.order_id = d.order_id
+WHERE d.candidate IS NOT NULL GROUP BY ALL
+"""
+
+REVIEWER_TURNAROUND_SQL = """
+WITH starts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY flagged_at, account_id, reason) AS rn
+                 FROM review_flags) WHERE rn = 1
+), times AS (
+  SELECT account_id, CASE WHEN reason LIKE 'mismatch%' THEN 'mismatch'
+                          ELSE regexp_replace(reason, ' \\+ date missing$', '') END AS category,
+         (SELECT min(epoch_us(decided_at)) FROM review_decisions d
+          WHERE d.order_id = s.order_id AND d.decided_at >= s.flagged_at) - epoch_us(flagged_at) AS us
+  FROM starts s
+)
+SELECT account_id, category, count(*) AS flagged, count(us) AS answered, avg(us) / 3.6e9 AS avg_hours,
+       quantile_disc(us, 0.9) / 3.6e9 AS p90_hours
+FROM times GROUP BY ALL
+"""

@@ -55,6 +55,11 @@ SCHEMAS: dict[str, str] = {
         "receipt_type STRING, exact_max DECIMAL(18,2), limit_min DECIMAL(18,2), "
         "over_limit_action STRING"
     ),
+    "review_flags": "order_id STRING, account_id BIGINT, reason STRING, flagged_at TIMESTAMP",
+    "policy_candidates": (
+        "candidate STRING, receipt_type STRING, exact_max DECIMAL(18,2), limit_min DECIMAL(18,2), "
+        "over_limit_action STRING"
+    ),
 }
 
 

@@ -11,7 +11,7 @@ DATA = os.environ["TEST_DATA_DIR"]
 
 TABLES = ["ledger", "stored_files", "invoice_pages", "order_captures", "order_downloads",
           "fetch_cursors", "chat_messages", "model_responses", "review_decisions",
-          "ledger_changes", "legacy_records", "expense_policy"]
+          "ledger_changes", "legacy_records", "expense_policy", "review_flags", "policy_candidates"]
 
 
 @pytest.fixture(scope="session")
