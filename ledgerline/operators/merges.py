@@ -54,14 +54,13 @@ def change_winners(changes: DataFrame) -> DataFrame:
     return known.groupBy("order_id").agg(*aggs)
 
 
-def merge_winners(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two winner tables: per column the higher sequence number wins."""
-    both = a.unionByName(b)
+def merge_winners(winners: DataFrame) -> DataFrame:
+    """Combine the winners of several batches: per column the highest sequence number wins."""
     aggs = []
     for c in CHANGED_COLUMNS:
         aggs += [F.max(f"{c}__seq").alias(f"{c}__seq"),
                  F.max_by(F.col(f"{c}__val"), F.col(f"{c}__seq")).alias(f"{c}__val")]
-    return both.groupBy("order_id").agg(*aggs)
+    return winners.groupBy("order_id").agg(*aggs)
 
 
 def apply_winners(ledger: DataFrame, winners: DataFrame, now: dt.datetime) -> DataFrame:

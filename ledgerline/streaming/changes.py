@@ -1,11 +1,11 @@
 """The ledger change log as a stream.
 
-Each micro-batch is reduced to per-column winners (largest seq per order id
-and column) and merged into the winners kept so far, which live in a table
-versioned by batch id. The ledger version of the batch is the base ledger
-with those winners applied. A replayed batch or a replayed change (same seq)
-leaves the winners as they were, so the final ledger equals applying the
-whole log at once, whatever the batch boundaries or restarts.
+Each micro-batch is reduced to per-column winners (largest seq per order id and
+column), and only these are written. A ledger version is the base ledger with the
+winners of all micro-batches up to it applied, so writing one costs what the batch
+holds, not what the ledger holds. A replayed batch or change (same seq) leaves the
+winners as they were: the final ledger equals applying the whole log at once,
+whatever the batch boundaries or restarts.
 """
 
 from __future__ import annotations
@@ -15,22 +15,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.merges import apply_winners, change_winners, merge_winners
-from ..plans import store
 from ..sources.tables import SCHEMAS
+from .batches import BatchTable
 
 
-def _writer(ledger: DataFrame, out: str, now: dt.datetime):
-    def write(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        if store.committed(spark, store.batch_dir(f"{out}/ledger", batch_id)):
-            return
-        previous = store.latest_before(spark, f"{out}/winners", batch_id)
-        winners = change_winners(changes)
-        if previous:
-            winners = merge_winners(spark.read.parquet(previous), winners)
-        winners = store.write_table(winners, store.batch_dir(f"{out}/winners", batch_id))
-        store.write_table(apply_winners(ledger, winners, now), store.batch_dir(f"{out}/ledger", batch_id))
-    return write
+def ledger_version(spark: SparkSession, ledger: DataFrame, out: str, now: dt.datetime,
+                   before: int | None = None) -> DataFrame:
+    """``ledger`` with the changes of all micro-batches under ``out``, or of those before one."""
+    winners = BatchTable(spark, f"{out}/winners", merge_winners).read(before)
+    return ledger if winners is None else apply_winners(ledger, winners, now)
 
 
 def run_ledger_changes(spark: SparkSession, source: str, ledger: DataFrame, out: str,
@@ -45,8 +38,9 @@ def run_ledger_changes(spark: SparkSession, source: str, ledger: DataFrame, out:
         reader = reader.option("pathGlobFilter", name_filter)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    query = (reader.parquet(source).writeStream.foreachBatch(_writer(ledger, out, now))
+    winners = BatchTable(spark, f"{out}/winners", merge_winners)
+    query = (reader.parquet(source).writeStream
+             .foreachBatch(lambda changes, batch_id: winners.append(change_winners(changes), batch_id))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    found = store.versions(spark, f"{out}/ledger")
-    return spark.read.schema(ledger.schema).parquet(found[-1]) if found else ledger
+    return ledger_version(spark, ledger, out, now)
