@@ -8,6 +8,8 @@ dropped before any shuffle; every join below is an equi-join on
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,11 @@ LOOKUP_ZONES = ["inbox", "processed"]
 # scanned, so held files there are reported missing.
 SCANNED_ZONES = ["inbox", "processed", "failed"]
 
+NAMED_FILES = 5_000
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
-def read_receipt_folders(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+def read_receipt_folders(spark: SparkSession, root: str | list[str], glob: str | None = None) -> DataFrame:
     """Read a receipt folder tree as binary files, in the stored-files layout.
 
     Spark's binary-file source skips empty files and names starting with '_'
@@ -38,8 +41,37 @@ def read_receipt_folders(spark: SparkSession, root: str, glob: str | None = None
         "path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
-def scan_files(stored_files: DataFrame) -> DataFrame:
-    """One typed row per stored file: account, zone, decoded name, extension, size, hash."""
+def refresh_inventory(spark: SparkSession, root: str, previous: DataFrame | None = None) -> DataFrame:
+    """Inventory of a receipt folder tree, with ``modification_time``, that reads only new and changed files.
+
+    ``previous`` is the result of an earlier call. Files with the path, time and size
+    they had there keep their hash unread. Few others are opened by name; if there
+    are more than ``NAMED_FILES``, all files at least as new as the oldest of them are.
+    """
+    found = read_receipt_folders(spark, root)
+    if previous is None:
+        return _hashed(found)
+    same = ["path", "modification_time", "length"]
+    listed = found.select(*same)  # without the content, files are listed but not opened
+    kept = previous.join(listed, same, "left_semi")
+    changed = listed.join(previous, same, "left_anti")
+    names = [r.path for r in changed.select("path").limit(NAMED_FILES + 1).collect()]
+    if not names:
+        return kept
+    if len(names) <= NAMED_FILES:
+        opened = read_receipt_folders(spark, [re.sub(r"([\\{}\[\]*?,^])", r"\\\1", name) for name in names])
+    else:
+        oldest = changed.agg(F.min("modification_time")).first()[0]
+        opened = found.where(F.col("modification_time") >= F.lit(oldest)).join(changed.select("path"), "path", "left_semi")
+    return kept.unionByName(_hashed(opened))
+
+
+def _hashed(stored_files: DataFrame) -> DataFrame:
+    return scan_files(stored_files, "modification_time")
+
+
+def scan_files(stored_files: DataFrame, *more: str) -> DataFrame:
+    """One typed row per stored file: account, zone, decoded name, extension, size, hash, and columns in ``more``."""
     name = path_name("path")
     return stored_files.select(
         "path",
@@ -48,7 +80,7 @@ def scan_files(stored_files: DataFrame) -> DataFrame:
         name.alias("filename"),
         extension(name).alias("extension"),
         F.octet_length("content").cast("bigint").alias("length"),
-        F.sha2(F.col("content"), 256).alias("sha256"))
+        F.sha2(F.col("content"), 256).alias("sha256"), *more)
 
 
 def _zone_rank(zones: list[str]) -> Column:

@@ -2,6 +2,8 @@ import hashlib
 import os
 import tempfile
 
+import pytest
+
 from ledgerline.operators import files as Fs
 from ledgerline.operators.ledger import load_ledger
 
@@ -38,3 +40,28 @@ def test_old_ledger_layout_gets_default_type(spark):
     got = {r.order_id: r.receipt_type for r in load_ledger(
         spark, [os.path.join(folder, "v1"), os.path.join(folder, "v2")]).collect()}
     assert got == {"ORD1": "snacks", "ORD2": "Meal", "ORD3": ""}
+
+
+@pytest.mark.parametrize("named", [5000, 1])
+def test_a_second_inventory_opens_only_changed_files(spark, tmp_path, monkeypatch, named):
+    monkeypatch.setattr(Fs, "NAMED_FILES", named)
+    folder = tmp_path / "srv" / "receipts" / "11" / "inbox"
+    folder.mkdir(parents=True)
+
+    def put(name, data, at):
+        (folder / name).write_bytes(data)
+        os.utime(folder / name, (at, at))
+    put("old.pdf", b"one", 1_000)
+    put("grown [1].pdf", b"two", 2_000)
+    put("gone.pdf", b"six", 2_000)
+    first = Fs.refresh_inventory(spark, str(tmp_path)).checkpoint()
+    assert {r.filename for r in first.collect()} == {"old.pdf", "grown [1].pdf", "gone.pdf"}
+    # Other bytes behind the same time and size show whether a file was opened.
+    put("old.pdf", b"ONE", 1_000)
+    put("grown [1].pdf", b"two more", 3_000)
+    put("new {2}, a%20b.pdf", b"three", 3_000)
+    (folder / "gone.pdf").unlink()
+    second = Fs.refresh_inventory(spark, str(tmp_path), first).checkpoint()
+    want = {"old.pdf": b"one", "grown [1].pdf": b"two more", "new {2}, a b.pdf": b"three"}
+    assert {r.filename: r.sha256 for r in second.collect()} == {n: hashlib.sha256(b).hexdigest() for n, b in want.items()}
+    assert Fs.refresh_inventory(spark, str(tmp_path), second).count() == 3
