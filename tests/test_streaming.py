@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 import tempfile
 from decimal import Decimal as D
 
@@ -53,6 +54,29 @@ def test_stream_sessions_equal_batch_fold(spark):
                            5: ("expired", None, None), 7: ("completed", None, None)}
 
 
+def test_an_account_that_never_rests(spark, tmp_path):
+    # Made-up traffic: account 1 sends half of all messages without five idle minutes; a third comes hours late.
+    r, rows, second = random.Random(4), [], {1: 0, 2: 0, 3: 0}
+    for i in range(600):
+        account = r.choice([1, 1, 2, 3])
+        second[account] += r.randrange(20, 280) if account == 1 else r.choice([60, 200, 5000])
+        text = r.choice(["y", "n", "120", "1-5-2026", "/cancel", "hello"])
+        upload = dict(kind="photo", content=b"photo %d" % r.randrange(90)) if r.random() < 0.3 else dict(kind="text", text=text)
+        rows.append(_msg(i, account, second[account], **upload, late=r.choice([0, 0, 80_000])))
+    rows.sort(key=lambda m: m[3])
+    for i in range(0, 600, 200):
+        # The first query passes each run's messages on together, so every file gets a run of its own.
+        spark.createDataFrame(rows[i:i + 200], SCHEMAS["chat_messages"]).coalesce(1).write.parquet(f"{tmp_path}/src/part-{i}")
+        run_chat_intake(spark, f"{tmp_path}/src", spark.createDataFrame([], SCHEMAS["ledger"]),
+                        spark.createDataFrame([], SCHEMAS["model_responses"]), f"{tmp_path}/out", f"{tmp_path}/ck",
+                        close_input=i == 400, recursive=True, name_filter="*.parquet")
+    got = collected(spark, f"{tmp_path}/out", "sessions").select("start_message_id", "outcome", "override_amount", "override_date")
+    msgs = U.unique_messages(spark.createDataFrame(rows, SCHEMAS["chat_messages"]))
+    kept = U.drop_known_content(U.admit_uploads(msgs), spark.createDataFrame([], SCHEMAS["ledger"]))
+    want = U.override_sessions(msgs, kept).select(*got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) and want.count() > 50
+
+
 def test_stream_changes_equal_batch_changes(spark):
     folder = tempfile.mkdtemp(prefix="changes-stream-")
     ledger = spark.createDataFrame(
