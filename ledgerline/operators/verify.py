@@ -32,7 +32,7 @@ def _difference() -> Column:
     return F.abs(F.col("listing_amount") - F.col("pdf_amount")).cast(MONEY)
 
 
-def _matched(tolerance: Decimal) -> Column:
+def amounts_match(tolerance: Decimal = TOLERANCE) -> Column:
     """Both amounts present, closer than the tolerance, and a date present."""
     return F.coalesce((_difference() < F.lit(tolerance)) & F.col("date").isNotNull(),
                       F.lit(False))
@@ -43,8 +43,8 @@ def match_amounts(ledger: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFram
     return _parsed(ledger).select(
         "order_id",
         _difference().alias("difference"),
-        _matched(tolerance).alias("matched"),
-        F.when(_matched(tolerance), F.col("pdf_amount")).alias("raw_amount"))
+        amounts_match(tolerance).alias("matched"),
+        F.when(amounts_match(tolerance), F.col("pdf_amount")).alias("raw_amount"))
 
 
 def _reason() -> Column:
@@ -58,7 +58,7 @@ def _reason() -> Column:
 
 def flagged(ledger: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Parsed receipts that failed the cross-check, with all ledger columns."""
-    return _parsed(ledger).filter(~_matched(tolerance))
+    return _parsed(ledger).filter(~amounts_match(tolerance))
 
 
 def review_rows(ledger: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
@@ -152,7 +152,7 @@ def apply_policy(ledger: DataFrame, policy: DataFrame) -> DataFrame:
 def raw_amount(tolerance: Decimal = TOLERANCE) -> Column:
     """The amount that automatic verification puts before the policy: the invoice's if both match."""
     listing, pdf = F.col("listing_amount"), F.col("pdf_amount")
-    return F.when(_matched(tolerance), pdf).otherwise(F.coalesce(listing, pdf))
+    return F.when(amounts_match(tolerance), pdf).otherwise(F.coalesce(listing, pdf))
 
 
 def verify_auto(ledger: DataFrame, policy: DataFrame, as_of: dt.date,
@@ -163,7 +163,7 @@ def verify_auto(ledger: DataFrame, policy: DataFrame, as_of: dt.date,
     ``chosen_amount``, ``amount_source`` and ``date`` hold the decision.
     """
     listing, pdf = F.col("listing_amount"), F.col("pdf_amount")
-    matched = _matched(tolerance)
+    matched = amounts_match(tolerance)
     rows = (_parsed(ledger)
             .withColumn("raw_amount", raw_amount(tolerance))
             .withColumn("amount_source",
@@ -296,7 +296,7 @@ def verify_reviewed(ledger: DataFrame, decisions: DataFrame, policy: DataFrame,
 
     Flagged rows without a usable answer stay ``parsed`` with a ``reason``.
     """
-    matched_rows = (verify_auto(_parsed(ledger).filter(_matched(tolerance)), policy, as_of,
+    matched_rows = (verify_auto(_parsed(ledger).filter(amounts_match(tolerance)), policy, as_of,
                                 tolerance)
                     .withColumn("reason", F.lit(None).cast("string")))
     reviewed = resolve_reviewed(ledger, decisions, as_of, tolerance)
