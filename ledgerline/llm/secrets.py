@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.sequence import number_rows
@@ -43,23 +43,40 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _matches(text: Column, kind: str, expression: str, group: int, least: int) -> Column:
-    """Non-overlapping matches as structs; positions count code points, the end is exclusive."""
+def _matches(text: Column, kind: str, expression: str, group: int) -> Column:
+    """Non-overlapping matches in turn, each with the number of code points since the one before."""
     order = list(PATTERNS).index(kind) if kind in PATTERNS else len(PATTERNS)
     hits = F.regexp_extract_all(text, F.lit(expression), F.lit(0))
     groups = F.regexp_extract_all(text, F.lit(expression), F.lit(group)) if group else hits
-    gaps = F.transform(F.split(text, expression, -1), lambda g: F.length(g))
+    gaps = F.slice(F.split(text, expression, -1), F.lit(1), F.size(hits))
+    found = F.transform(F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), groups.alias("group")), lambda m, i: F.struct(
+        F.lit(order).alias("order"), F.lit(kind).alias("kind"), i.alias("i"), F.length(m["gap"]).alias("gap"),
+        F.length(m["hit"]).alias("size"), F.length(m["group"]).alias("measured"),
+        (m["hit"] if kind == "random" else F.lit(None).cast("string")).alias("string")))
+    return F.when(text.rlike(expression), found)
 
-    def placed(found: Column) -> Column:
-        before = lambda i: F.aggregate(F.slice(found["gaps"], 1, i + 1), F.lit(0), lambda a, x: a + x) + F.aggregate(
-            F.slice(found["hits"], 1, i), F.lit(0), lambda a, x: a + F.length(x))
-        at = F.transform(found["hits"], lambda hit, i: F.struct(
-            before(i).alias("start"), F.lit(order).alias("order"), F.length(hit).alias("size"), F.lit(kind).alias("kind"),
-            hit.alias("string"), F.length(F.get(found["groups"], i)).alias("measured")))
-        return F.filter(at, lambda m: m["measured"] >= least)
 
-    found = _let(F.struct(hits.alias("hits"), groups.alias("groups"), gaps.alias("gaps")), placed)
-    return F.when(text.rlike(expression), found)
+def _placed(found: DataFrame) -> DataFrame:
+    """Matches with their place in the text; random-looking candidates that overlap a pattern's span are left out.
+
+    Places are running sums, and overlaps are seen from the nearest spans on either
+    side, so the work grows with the number of a text's matches.
+    """
+    least = F.create_map(*(F.lit(x) for kind, rule in PATTERNS.items() for x in (kind, rule[2])))
+    in_turn = Window.partitionBy("row", "order").orderBy("i")
+    ahead = Window.partitionBy("row").orderBy("start")
+    behind = Window.partitionBy("row").orderBy(F.desc("start"))
+    pattern = F.col("kind") != "random"
+    return (found.select("row", "doc_id", F.inline("matches"))
+            .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(in_turn))
+            .withColumn("start", F.col("end") - F.col("size"))
+            .where(~pattern & F.col("string").rlike("[0-9]") & F.col("string").rlike("[A-Za-z]")
+                   | pattern & (F.col("measured") >= F.element_at(least, F.col("kind"))))
+            .withColumns({"reached": F.max(F.when(pattern, F.col("end"))).over(ahead),
+                          "next": F.min(F.when(pattern, F.col("start"))).over(behind)})
+            .where(pattern | (F.coalesce(F.col("reached") <= F.col("start"), F.lit(True))
+                              & F.coalesce(F.col("next") >= F.col("end"), F.lit(True))))
+            .select("row", "doc_id", "start", "order", "end", "kind", "size", "string"))
 
 
 def _tail(z: Column) -> Column:
@@ -111,30 +128,25 @@ def find_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES,
     """
     work_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    none = F.array().cast("array<struct<start:int,order:int,size:int,kind:string,string:string,measured:int>>")
-    base = F.concat(*(F.coalesce(_matches(text, kind, *rule), none) for kind, rule in PATTERNS.items()))
-    long = F.coalesce(_matches(text, "random", LONG, 0, 20), none)
-    found = docs.select(F.col(id_col).alias("doc_id"), base.alias("base"), F.filter(
-        long, lambda m: m["string"].rlike("[0-9]") & m["string"].rlike("[A-Za-z]")).alias("long"))
-    end = lambda m: m["start"] + m["size"]
-    apart = F.filter("long", lambda m: ~F.exists("base", lambda b: (b["start"] < end(m)) & (m["start"] < end(b))))
-    found = found.select("doc_id", "base", F.transform(apart, lambda m: F.struct(
-        *(m[c].alias(c) for c in ("start", "order", "size", "kind")), _randomness(m["string"]).alias("p"))).alias("long"))
-    found = found.checkpoint()
-
-    strings = found.select("doc_id", F.explode("long").alias("m")).select("doc_id", "m.*")
+    rules = [(kind, *rule[:2]) for kind, rule in PATTERNS.items()] + [("random", LONG, 0)]
+    # Written down before use, so that the row numbers stay the same; the texts are not needed any more.
+    found = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+        F.flatten(F.array_compact(F.array(*(_matches(text, *rule) for rule in rules)))).alias("matches")).checkpoint()
+    spans = _placed(found).withColumn("p", F.when(F.col("kind") == "random", _randomness(F.col("string")))).drop("string").checkpoint()
+
     # Benjamini and Hochberg with weights: a p-value is divided by its string's weight, which falls with the length.
-    capped = lambda size: F.least(size, F.lit(LONGEST_WEIGHTED)).cast("double")
-    count, mean = strings.agg(F.count("*"), F.avg(1 / capped(F.col("size")))).first()
-    weighted = lambda p, size: p * capped(size) * F.lit(float(mean or 1))
-    ranked = number_rows(strings.withColumn("weighted", weighted(F.col("p"), F.col("size"))),
-                         ["weighted", "doc_id", "start"], "rank")
+    capped = F.least("size", F.lit(LONGEST_WEIGHTED)).cast("double")
+    strings = spans.where("kind = 'random'")
+    count, mean = strings.agg(F.count("*"), F.avg(1 / capped)).first()
+    weighted = F.col("p") * capped * F.lit(float(mean or 1))
+    ranked = number_rows(strings.withColumn("weighted", weighted), ["weighted", "doc_id", "start"], "rank")
     limit = ranked.where(F.col("weighted") <= F.col("rank") * false_discoveries / max(count, 1)).agg(
         F.max("weighted")).first()[0]
-    random = F.filter("long", lambda m: weighted(m["p"], m["size"]) > F.lit(-1.0 if limit is None else limit))
-    plain = lambda ms: F.transform(ms, lambda m: F.struct(
-        m["start"].alias("start"), m["order"].alias("order"), end(m).alias("end"), m["kind"].alias("kind")))
-    return found.select("doc_id", F.array_sort(F.concat(plain(F.col("base")), plain(random))).alias("spans"))
+    kept = (spans.where((F.col("kind") != "random") | (weighted > F.lit(-1.0 if limit is None else limit)))
+            .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "order", "end", "kind"))).alias("spans")))
+    none = F.array().cast(kept.schema["spans"].dataType)
+    return found.select("row", "doc_id").join(kept, "row", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
 
 
 def secrets_job(spark: SparkSession, root: str) -> DataFrame:

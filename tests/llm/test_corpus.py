@@ -233,6 +233,34 @@ def test_secrets_by_pattern_and_by_randomness(spark):
     assert spans == {1: [("random", 2, 48)], 2: [("assign", 0, 23)], 3: [("access", 0, 20)], 4: [("hex", 0, 32)], 5: [], 6: [], 7: []}
 
 
+def test_spans_of_patterns_match_a_plain_search(spark):
+    """All credentials here are made up; one text is a dump of many thousand strings."""
+    made_up = random.Random(17)
+
+    def piece():
+        run = "".join(made_up.choices("0123456789abcdef", k=made_up.randrange(8, 40)))
+        return made_up.choice(["é", "\n", "word", run, run.upper(), f"Token = '{run}'", f"api_key:{run[:11]}", f"password={run}", f"AKIA{run.upper()}"])
+    texts = [" ".join(piece() for _ in range(made_up.randrange(60))) for _ in range(200)]
+    texts += [texts[0], " ".join("".join(made_up.choices("0123456789abcdef", k=20)) for _ in range(100_000))]
+    want = []
+    for text in texts:
+        spans = [(m.start(), order, m.end(), kind) for order, (kind, (rule, group, least)) in enumerate(secrets.PATTERNS.items())
+                 for m in re.finditer(rule, text)
+                 if len(m.group(group)) >= least]
+        want.append(sorted(spans))
+    rows = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in rows}
+    assert len(rows) == len(texts)
+    for i, spans in enumerate(want):
+        assert [s for s in got[i] if s[3] != "random"] == spans
+        patterns = iter([*spans, (1 << 60,) * 3])
+        at = next(patterns)
+        for start, _, end, _ in (s for s in got[i] if s[3] == "random"):  # both lists are sorted
+            while at[2] <= start:
+                at = next(patterns)
+            assert at[0] >= end
+
+
 def test_a_very_long_string_does_not_hide_short_keys(spark):
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
     made_up = random.Random(11)
