@@ -4,7 +4,7 @@ Some questions about a text depend on the whole corpus: does this word sequence
 start earlier somewhere, how often does this word pair occur? One row per word
 would shuffle many times the input. Instead documents are grouped into blocks
 of a few megabytes by ranges of their id. A block sends each key it holds once,
-as packed 8-byte hashes, to the bucket that owns that part of the hash space;
+as 8-byte hashes packed by their differences, to the bucket that owns that part of the hash space;
 the bucket compares what all blocks sent and answers each block. So a key that
 occurs millions of times costs at most one entry per block, and no task ever
 holds more than one block or one bucket.
@@ -50,3 +50,24 @@ def bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
     width = (1 << 64) // buckets + 1
     bounds = np.array([i * width for i in range(1, buckets)], np.uint64)
     return np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]]).astype(np.int64)
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending 64-bit keys as the first one and the differences, without the bytes that none of these needs.
+
+    The differences are stored byte by byte, lowest first, so that mostly empty high bytes compress well.
+    """
+    steps = np.diff(keys)
+    width = (int(steps.max(initial=0)).bit_length() + 7) // 8
+    return keys[:1].tobytes() + steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpack_keys(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` keys that ``pack_keys`` packed."""
+    keys = np.zeros(n, np.uint64)
+    if n:
+        keys[0] = np.frombuffer(data, np.uint64, 1)[0]
+    if n > 1:
+        planes = np.frombuffer(data, np.uint8, offset=8).reshape(-1, n - 1)
+        keys[1:].view(np.uint8).reshape(-1, 8)[:, :len(planes)] = planes.T
+    return np.cumsum(keys, dtype=np.uint64)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from .blocks import BLOCK_BYTES, bucket_edges, with_blocks
+from .blocks import BLOCK_BYTES, bucket_edges, pack_keys, unpack_keys, with_blocks
 from .text_arrays import LOWER, hash_runs, hash_words, mix, split_words, text_bytes
 
 ORDER = 3
@@ -104,7 +104,8 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: flo
         return pa.table({
             "bucket": pa.array(full, pa.int32()),
             "block": pa.array(np.full(len(full), table.column("block")[0].as_py()), pa.int32()),
-            "keys": pa.array([keys[c].tobytes() for c in cut], pa.binary()),
+            "n": pa.array(np.diff(edges)[full], pa.int32()),
+            "keys": pa.array([pack_keys(keys[c]) for c in cut], pa.binary()),
             "counts": pa.array([_packed(counts[c]) for c in cut], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
@@ -113,7 +114,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: flo
         Totals are all occurrences in training and, of single words, the distinct ones; of longer
         sequences, those that occur once.
         """
-        sent = [np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")]
+        sent = [unpack_keys(k.as_py(), n.as_py()) for k, n in zip(table.column("keys"), table.column("n"))]
         counts = np.concatenate([_unpacked(c.as_py(), len(k)) for c, k in zip(table.column("counts"), sent)])
         totals, distinct, sums = _bucket_totals(np.concatenate(sent), counts)
         length = np.where(distinct == np.uint64(begin_key), order, distinct & _lengths(order)).astype(np.int64)
@@ -162,7 +163,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: flo
             "train_tokens": pa.array(np.full(table.num_rows, tokens), pa.int64()),
             "base_score": pa.array(total(np.log10(base))), "score": pa.array(total(np.log10(chance)))})
 
-    answers = (blocks.groupBy("block").applyInArrow(ask, "bucket int, block int, keys binary, counts binary")
+    answers = (blocks.groupBy("block").applyInArrow(ask, "bucket int, block int, n int, keys binary, counts binary")
                .groupBy("bucket").applyInArrow(
                    answer, "block int, bucket int, at binary, more binary, totals array<long>"))
     sums = answers.agg(F.array(*(F.sum(F.get("totals", F.lit(i))) for i in range(2 * order)))).scalar()

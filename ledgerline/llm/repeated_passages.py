@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from .blocks import BLOCK_BYTES, bucket_edges, with_blocks
+from .blocks import BLOCK_BYTES, bucket_edges, pack_keys, unpack_keys, with_blocks
 from .text_arrays import covered, hash_runs, hash_words, join_kept, run_starts, split_words, text_bytes
 
 MIN_WORDS = 20
@@ -52,12 +52,13 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
         return pa.table({
             "bucket": pa.array(full, pa.int32()),
             "block": pa.array(np.full(len(full), table.column("block")[0].as_py()), pa.int32()),
-            "keys": pa.array([keys[edges[b]:edges[b + 1]].tobytes() for b in full], pa.binary())})
+            "n": pa.array(np.diff(edges)[full], pa.int32()),
+            "keys": pa.array([pack_keys(keys[edges[b]:edges[b + 1]]) for b in full], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
         """For each block: which of its keys an earlier block has too."""
         table = table.sort_by("block")
-        sent = [np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")]
+        sent = [unpack_keys(k.as_py(), n.as_py()) for k, n in zip(table.column("keys"), table.column("n"))]
         keys = np.concatenate(sent)
         order = np.argsort(keys, kind="stable")
         seen = np.zeros(len(keys), bool)
@@ -89,7 +90,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
             "n_removed": pa.array(np.bincount(of[gone], minlength=texts), pa.int64()),
             "text": join_kept(words, ~gone).cast(pa.string())})
 
-    answers = (blocks.groupBy("block").applyInArrow(ask, "bucket int, block int, keys binary")
+    answers = (blocks.groupBy("block").applyInArrow(ask, "bucket int, block int, n int, keys binary")
                .groupBy("bucket").applyInArrow(answer, "block int, bucket int, seen binary"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         cut, "doc_id long, n_words long, n_removed long, text string")

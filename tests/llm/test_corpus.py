@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (decontaminate, language_model, mixing, near_duplicates, repeated_passages, secrets, shards,
                             token_files, toxicity)
+from ledgerline.llm.blocks import pack_keys, unpack_keys
 from ledgerline.llm.fuzzy_lexicon import EXACT, MISSPELLED, FuzzyLexicon
 from ledgerline.llm.order_fingerprints import fingerprint_documents, likeness
 
@@ -282,6 +283,15 @@ def test_fingerprints_follow_order(spark):
     assert near[2] == 1 and near[3] > 0.6 and near[4] < 0.1 and near[5] == near[6] == 0
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 5000])
+def test_packed_keys_come_back(size):
+    keys = np.unique(np.random.default_rng(size).integers(0, 1 << 64, size, np.uint64, endpoint=False) if size else np.zeros(0, np.uint64))
+    for some in (keys, keys >> np.uint64(40), np.append(keys, np.uint64((1 << 64) - 1))):
+        some = np.unique(some)
+        assert (unpack_keys(pack_keys(some), len(some)) == some).all()
+    assert size < 5000 or len(pack_keys(keys)) < 8 * size
+
+
 def test_lexicon_allows_one_misspelling():
     lexicon = FuzzyLexicon(["stupid", "scum", "vorwei*"])
     cases = {"stupid": EXACT, "stupd": MISSPELLED, "stuppid": MISSPELLED, "stup1d": MISSPELLED, "sptuid": 0, "stupidly": 0,
