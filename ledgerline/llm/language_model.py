@@ -13,6 +13,10 @@ often, a text goes on in a way that was not seen before. A state depends on the
 only, so all steps of a left-to-right pass over a block of texts are looked up
 at once. The automaton is never held in one place: each block gets just the
 arcs its own texts can take.
+
+Single words are told apart by 64-bit hashes. Longer sequences make up most of
+what is exchanged, so their hashes are only as wide as the corpus needs: about one
+in four hundred thousand sequences that were never seen is taken for another one.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from .text_arrays import LOWER, hash_runs, hash_words, mix, split_words, text_by
 
 ORDER = 3
 ADDED = 0.1  # added to each word's count, and once more for all unseen words together
+SPARE_BITS = 17  # width of a sequence's hash beyond that of the corpus size in bytes
 _BEGIN, _END = np.uint64(0xB5297A4D3F84D5B5), np.uint64(0x68E31DA4C2B2AE35)
 
 
@@ -36,10 +41,16 @@ def _lengths(order: int) -> np.uint64:
     return np.uint64((1 << (order - 1).bit_length()) - 1)
 
 
-def _ngrams(table: pa.Table, order: int):
+def _unused_bits(corpus_bytes: int, order: int) -> int:
+    """How many low bits of a longer sequence's hash are left out; its length takes their place."""
+    return max(64 - corpus_bytes.bit_length() - SPARE_BITS, int(_lengths(order)).bit_length())
+
+
+def _ngrams(table: pa.Table, order: int, unused: int):
     """All n-grams of a block: hashes per order and position, distinct ones, and training counts.
 
-    Every text is begin, its words, end. The low bits of a hash tell its length, see ``_lengths``.
+    Every text is begin, its words, end. The low bits of a hash tell its length, see ``_lengths``;
+    hashes of two words and more have no others among the ``unused`` lowest.
     """
     words = split_words(*(lambda d, o: (LOWER[d], o))(*text_bytes(table.column("text"))))
     texts = np.arange(table.num_rows)
@@ -53,7 +64,8 @@ def _ngrams(table: pa.Table, order: int):
     grams = []
     for n in range(1, order + 1):
         runs = np.zeros(len(tokens), np.uint64)
-        runs[n - 1:] = hash_runs(tokens, n) & ~_lengths(order) | np.uint64(n - 1)
+        low = _lengths(order) if n == 1 else np.uint64((1 << unused) - 1)
+        runs[n - 1:] = hash_runs(tokens, n) & ~low | np.uint64(n - 1)
         grams.append((runs, place >= n - 1))
     keys, which = np.unique(np.concatenate([g[ok] for g, ok in grams]), return_inverse=True)
     learn = table.column("learn").to_numpy()[of].astype(np.float64)
@@ -61,6 +73,19 @@ def _ngrams(table: pa.Table, order: int):
     return of, place, grams, keys, which, counts
 
 
+def _packed_keys(keys: np.ndarray, order: int, unused: int) -> tuple[list[int], list[bytes]]:
+    """How many of the ascending ``keys`` there are of each length, and these packed without unused bits."""
+    parts = [keys[keys & _lengths(order) == np.uint64(n)] >> np.uint64(unused if n else 0) for n in range(order)]
+    return [len(p) for p in parts], [pack_keys(p) for p in parts]
+
+
+def _unpacked_keys(sizes: list[int], packed: list[bytes], unused: int) -> np.ndarray:
+    """The keys that ``_packed_keys`` packed, ascending."""
+    parts = [unpack_keys(data, size) for size, data in zip(sizes, packed)]
+    longer = [p << np.uint64(unused) | np.uint64(n) for n, p in enumerate(parts[1:], 1)]
+    return np.sort(np.concatenate([parts[0], *longer]), kind="stable")
+
+
 def _packed(counts: np.ndarray) -> bytes:
     """Counts in as few bytes each as the largest one needs."""
     return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
@@ -94,18 +119,20 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: flo
     Other columns are not read.
     """
     blocks, n = with_blocks(docs, id_col, text_col, block_bytes, F.coalesce(learn, F.lit(False)).alias("learn"))
+    unused = _unused_bits(n * block_bytes, order)
     begin_key = int(hash_runs(np.array([_BEGIN]), 1)[0] & ~_lengths(order))
 
     def ask(table: pa.Table) -> pa.Table:
-        *_, keys, _, counts = _ngrams(table, order)
+        *_, keys, _, counts = _ngrams(table, order, unused)
         edges = bucket_edges(keys, n)
         full = np.flatnonzero(np.diff(edges))
         cut = [slice(edges[b], edges[b + 1]) for b in full]
+        sizes, packed = zip(*(_packed_keys(keys[c], order, unused) for c in cut))
         return pa.table({
             "bucket": pa.array(full, pa.int32()),
             "block": pa.array(np.full(len(full), table.column("block")[0].as_py()), pa.int32()),
-            "n": pa.array(np.diff(edges)[full], pa.int32()),
-            "keys": pa.array([pack_keys(keys[c]) for c in cut], pa.binary()),
+            "sizes": pa.array(sizes, pa.list_(pa.int32())),
+            "keys": pa.array(packed, pa.list_(pa.binary())),
             "counts": pa.array([_packed(counts[c]) for c in cut], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
@@ -114,7 +141,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: flo
         Totals are all occurrences in training and, of single words, the distinct ones; of longer
         sequences, those that occur once.
         """
-        sent = [unpack_keys(k.as_py(), n.as_py()) for k, n in zip(table.column("keys"), table.column("n"))]
+        sent = [_unpacked_keys(n.as_py(), k.as_py(), unused) for n, k in zip(table.column("sizes"), table.column("keys"))]
         counts = np.concatenate([_unpacked(c.as_py(), len(k)) for c, k in zip(table.column("counts"), sent)])
         totals, distinct, sums = _bucket_totals(np.concatenate(sent), counts)
         length = np.where(distinct == np.uint64(begin_key), order, distinct & _lengths(order)).astype(np.int64)
@@ -133,7 +160,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: flo
             "totals": pa.array(own, pa.list_(pa.int64()))})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        of, place, grams, keys, which, counts = _ngrams(table, order)
+        of, place, grams, keys, which, counts = _ngrams(table, order, unused)
         edges = bucket_edges(keys, n)
         for b, at, more in zip(*(answers.column(c).to_pylist() for c in ("bucket", "at", "more"))):
             some = edges[b] + np.flatnonzero(np.unpackbits(np.frombuffer(at, np.uint8)))
@@ -163,7 +190,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, backoff: flo
             "train_tokens": pa.array(np.full(table.num_rows, tokens), pa.int64()),
             "base_score": pa.array(total(np.log10(base))), "score": pa.array(total(np.log10(chance)))})
 
-    answers = (blocks.groupBy("block").applyInArrow(ask, "bucket int, block int, n int, keys binary, counts binary")
+    answers = (blocks.groupBy("block").applyInArrow(ask, "bucket int, block int, sizes array<int>, keys array<binary>, counts binary")
                .groupBy("bucket").applyInArrow(
                    answer, "block int, bucket int, at binary, more binary, totals array<long>"))
     sums = answers.agg(F.array(*(F.sum(F.get("totals", F.lit(i))) for i in range(2 * order)))).scalar()

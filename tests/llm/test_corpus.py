@@ -292,6 +292,17 @@ def test_packed_keys_come_back(size):
     assert size < 5000 or len(pack_keys(keys)) < 8 * size
 
 
+@pytest.mark.parametrize("order,unused", [(2, 1), (3, 17), (5, 40)])
+def test_packed_sequences_come_back(order, unused):
+    random = np.random.default_rng(order)
+    length = random.integers(0, order, 3000).astype(np.uint64)
+    low = np.where(length > 0, np.uint64((1 << unused) - 1), language_model._lengths(order))
+    keys = np.unique(random.integers(0, 1 << 64, 3000, np.uint64) & ~low | length)
+    for some in (keys, keys[:1], keys[:0]):
+        sizes, packed = language_model._packed_keys(some, order, unused)
+        assert (language_model._unpacked_keys(sizes, packed, unused) == some).all()
+
+
 def test_lexicon_allows_one_misspelling():
     lexicon = FuzzyLexicon(["stupid", "scum", "vorwei*"])
     cases = {"stupid": EXACT, "stupd": MISSPELLED, "stuppid": MISSPELLED, "stup1d": MISSPELLED, "sptuid": 0, "stupidly": 0,
