@@ -87,12 +87,24 @@ def _unpacked_keys(sizes: list[int], packed: list[bytes], unused: int) -> np.nda
 
 
 def _packed(counts: np.ndarray) -> bytes:
-    """Counts in as few bytes each as the largest one needs."""
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+    """One bit for each count that tells whether it is 1, as most are; then the others, byte by byte, lowest first."""
+    other = counts != 1
+    rest = counts[other].astype("<u8")
+    width = (int(rest.max(initial=0)).bit_length() + 7) // 8
+    return np.packbits(other).tobytes() + rest.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _unpacked(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(data, f"u{len(data) // max(n, 1) or 1}").astype(np.int64)
+    """The ``n`` counts that ``_packed`` packed."""
+    flags = (n + 7) // 8
+    other = np.unpackbits(np.frombuffer(data, np.uint8, flags), count=n).astype(bool)
+    rest = np.zeros(np.count_nonzero(other), "<u8")
+    if len(data) > flags:
+        planes = np.frombuffer(data, np.uint8, offset=flags).reshape(-1, len(rest))
+        rest.view(np.uint8).reshape(-1, 8)[:, :len(planes)] = planes.T
+    counts = np.ones(n, np.int64)
+    counts[other] = rest
+    return counts
 
 
 def _bucket_totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -303,6 +303,11 @@ def test_packed_sequences_come_back(order, unused):
         assert (language_model._unpacked_keys(sizes, packed, unused) == some).all()
 
 
+@pytest.mark.parametrize("counts", [[], [0], [1] * 9, [0, 0, 1], [1, 255, 256, 0, 1, 70_000, 1 << 40, 1, 2]])
+def test_packed_counts_come_back(counts):
+    assert language_model._unpacked(language_model._packed(np.array(counts, np.int64)), len(counts)).tolist() == counts
+
+
 def test_lexicon_allows_one_misspelling():
     lexicon = FuzzyLexicon(["stupid", "scum", "vorwei*"])
     cases = {"stupid": EXACT, "stupd": MISSPELLED, "stuppid": MISSPELLED, "stup1d": MISSPELLED, "sptuid": 0, "stupidly": 0,
