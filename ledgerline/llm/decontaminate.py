@@ -145,10 +145,11 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
             .withColumn("items", F.array_sort(F.array_distinct("items"))))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents without any benchmark window, with the columns they came with."""
-    gone = mark_contamination(docs, benchmark, **options).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    gone = mark_contamination(docs, benchmark, id_col=id_col, **options).where("n_hit > 0")
+    gone = gone.select(F.col("doc_id").alias("__gone")).distinct()
+    return docs.join(gone, F.col(id_col).cast("long") == F.col("__gone"), "left_anti")
 
 
 def contamination_job(spark: SparkSession, root: str) -> DataFrame:

@@ -302,10 +302,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """One document of each group, with the columns it came with; rows that share an id share their fate."""
-    gone = near_duplicate_groups(docs, **options).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    gone = near_duplicate_groups(docs, id_col=id_col, **options).where("not kept")
+    gone = gone.select(F.col("doc_id").alias("__gone")).distinct()
+    return docs.join(gone, F.col(id_col).cast("long") == F.col("__gone"), "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -174,6 +174,16 @@ def test_contamination_matches_a_scan(spark, docs):
         assert (got[i].n_words, got[i].n_hit, got[i].items) == (len(w), len(hit), sorted(found))
 
 
+def test_documents_with_another_id_column_are_dropped(spark):
+    text = "one two three four five six seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(1, text, "a"), (2, text, "b"), (3, "nothing like it", "c"), (None, None, "d")],
+                                 "page int, text string, doc_id string")
+    kept = near_duplicates.drop_near_duplicates(docs, id_col="page")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {"a", "c", "d"}
+    kept = decontaminate.drop_contaminated(docs, spark.createDataFrame([("q", text)], "item_id string, text string"), id_col="page")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {"c", "d"}
+
+
 def test_shards_are_contiguous_and_even(docs):
     rows = sorted(shards.balanced_shards(docs, 4).collect(), key=lambda r: r.doc_id)
     assert [r.shard for r in rows] == sorted(r.shard for r in rows)
