@@ -169,7 +169,7 @@ def join_kept(words: Words, keep: np.ndarray) -> pa.Array:
 
 
 def small_parts(batches: Iterator[pa.RecordBatch], column: str = "text",
-                max_bytes: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``max_bytes`` of text, or one longer text.
 
     ``column`` may name a field of a struct column, as in ``document.text``.

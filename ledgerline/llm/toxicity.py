@@ -82,7 +82,7 @@ def _features(docs: DataFrame, entries: list[str]) -> DataFrame:
             for row, text in zip(rows, column_of(batch, "document.text")):
                 text = text.as_py() or ""
                 lower = text.lower()
-                words = set(WORD.findall(lower))
+                words = {m[0] for m in WORD.finditer(lower)}  # a long text has few distinct words
                 for word in words.difference(known):
                     known[word] = lexicon.match(word)
                 hits = {w for w in words if known[w]}
