@@ -4,11 +4,14 @@ import random
 import tempfile
 from decimal import Decimal as D
 
+from conftest import rows_of
 from pyspark.sql import functions as F
 
 from ledgerline.operators import merges as M
 from ledgerline.operators import uploads as U
-from ledgerline.sources.tables import SCHEMAS
+from ledgerline.plans import fetch_jobs, stream_jobs
+from ledgerline.plans.params import STOREFRONT_HOST
+from ledgerline.sources.tables import LEDGER_COLUMNS, SCHEMAS
 from ledgerline.streaming.changes import run_ledger_changes
 from ledgerline.streaming.chat import collected, run_chat_intake
 
@@ -103,3 +106,24 @@ def test_stream_changes_equal_batch_changes(spark):
         map(tuple, want.select(cols).collect()))
     a = got.filter(F.col("order_id") == "A").first()
     assert (a.status, a.chosen_amount, a.filename) == ("verified", D("10.00"), "x.pdf")
+
+
+def test_streams_read_tables_of_several_files(spark, tmp_path):
+    root = str(tmp_path)
+    # Made-up storefront pages: each shows one order.
+    captures = [(i, i, "Blinkit", T0 + dt.timedelta(hours=i), f"https://{STOREFRONT_HOST}/account/orders",
+                 f"My Orders\nArrived in 9 minutes\nRs {i + 1}26.67\n19 Sep, 8:56 am\n") for i in range(4)]
+    changes = [(i, f"r{i}", "drafted", None, None, None, None, f"draft {i}", T0) for i in range(4)]
+    ledger = [tuple({"order_id": f"r{i}", "status": "verified"}.get(c) for c in LEDGER_COLUMNS) for i in range(4)]
+    for name, rows in (("order_captures", captures), ("ledger_changes", changes), ("chat_messages", MESSAGES),
+                       ("ledger", ledger), ("model_responses", [])):
+        spark.createDataFrame(rows, SCHEMAS[name]).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    cards = rows_of(fetch_jobs.dedupe_listings_job(spark, root))
+    assert len(cards) == 4 and rows_of(stream_jobs.stream_capture_listings_job(spark, root)) == cards
+    assert {r.draft_url for r in stream_jobs.stream_ledger_changes_job(spark, root).collect()} == {f"draft {i}" for i in range(4)}
+    assert {r.start_message_id for r in stream_jobs.stream_override_sessions_job(spark, root).collect()} == {1, 5, 7}
+
+
+def test_listings_stream_without_captures(spark, tmp_path):
+    (tmp_path / "order_captures.parquet").mkdir()
+    assert stream_jobs.stream_capture_listings_job(spark, str(tmp_path)).collect() == []
