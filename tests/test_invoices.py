@@ -1,4 +1,6 @@
 import datetime as dt
+import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -88,3 +90,26 @@ def test_merchant_mismatches(spark):
                                    ("h3", 1, "blinkit")], SCHEMAS["invoice_pages"])
     got = {r.order_id: r.invoice_merchant for r in merchant_mismatches(ledger, pages).collect()}
     assert got == {"B": "Swiggy", "C": "Blinkit"}
+
+
+def test_seller_totals_of_random_lines(spark):
+    # Made-up invoice lines in random order.
+    lines = ["Total 5 1.09 196.63", "total 1,234.505 \r", "TOTAL", "Totals 9.99", " Total 8.88", "Amount in Words", "  amount\u00a0in x",
+             "amount", "in words", "", " \u00a0", "\t", "Item 7.77", "Amount into 3.00", "Total amount in 6.66"]
+    r = random.Random(5)
+    rows = [(str(i), "\n".join(["blinkit"] * (i % 2) + r.choices(lines, k=r.randint(1, 12)) + ["grofers"])) for i in range(3000)]
+
+    def sellers(text):
+        full = [line for line in text.split("\n") if line.strip()]
+        found = [re.search(r"([0-9]+(,[0-9]{3})*\.[0-9]{2,3})\s*$", line) for line, below in zip(full, full[1:])
+                 if re.match(r"(?i)total\b", line) and re.match(r"(?i)\s*amount\s+in\b", below)]
+        return [m[1] for m in found if m]
+
+    docs = spark.createDataFrame(rows, "sha256 string, text string")
+    got = {x[0]: x[1] for x in I.scan_documents(docs).select("sha256", "__sellers").collect()}
+    assert got == {i: sellers(text) for i, text in rows} and sum(map(len, got.values())) > 500
+
+
+def test_long_texts_are_not_cut_into_pieces(spark):
+    docs = spark.createDataFrame([("a", "Total 1.00")], "sha256 string, text string")
+    assert "split(" not in I.scan_documents(docs)._jdf.queryExecution().optimizedPlan().toString()
