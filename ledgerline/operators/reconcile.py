@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.components import connected_components
+from ..functions.split import split_repeated
 from ..functions.text import stem
 from ..session import work_dir
 from ..sources.tables import LEDGER_COLUMNS, ledger_rows
@@ -67,16 +68,22 @@ def _walk(batches):
 
 
 def follow_adoptions(files: DataFrame) -> DataFrame:
-    """Add ``outcome`` and ``order_id`` to files that the ledger does not know when the walk begins.
+    """Add ``outcome``, ``order_id`` and ``alone`` to files that the ledger does not know when the walk begins.
 
     ``files`` has one row per path with ``sha256``, adoption id ``aid``, ``blocked``
     (the ledger has a row with that id, which keeps its content) and ``o``, the
-    order of the walk. Where no id stands for two contents, the first file of a
+    order of the walk. It is read several times. Most files share neither content nor id with
+    another one: they are ``alone`` and get the row of their id. Where no id stands for two contents, the first file of a
     content that may be adopted gets the row and later copies are renamed onto it:
     one aggregate per content, however often it occurs. Only contents that share an
     id with others depend on the order of events. They fall into components,
     which are walked in parallel.
     """
+    files, single = split_repeated(files, "sha256", "aid")
+    single = single.select("*", F.when(F.col("blocked"), "tracked").otherwise("adopted").alias("outcome"),
+                           F.col("aid").alias("order_id"), F.lit(True).alias("alone"))
+    files = files.checkpoint()
+
     open_ = files.where("not blocked").select("aid", "sha256")
     shared = open_.groupBy("aid").agg(F.min("sha256").alias("a"), F.max("sha256").alias("b")).where("a < b")
     disputed = open_.join(shared, "aid", "left_semi").select("sha256").distinct().checkpoint()
@@ -94,18 +101,20 @@ def follow_adoptions(files: DataFrame) -> DataFrame:
         F.substring_index("node", " ", -1).alias("sha256"), "component")
     walked = (contents.join(parts, "sha256").repartition("component").sortWithinPartitions("component", "o")
               .select("path", "component", "sha256", "aid", "blocked").mapInArrow(_walk, "path string, outcome string, order_id string"))
-    return files.join(plain.unionByName(walked), "path")
+    return files.join(plain.unionByName(walked), "path").withColumn("alone", F.lit(False)).unionByName(single)
 
 
 def adopted_rows(files: DataFrame) -> DataFrame:
     """What adopted rows hold after the walk: the last adopted content, the last name, the first file's account."""
-    adopted = F.col("outcome") == "adopted"
+    adopted, name = F.col("outcome") == "adopted", F.col("filename")
+    merchant = F.when(name.contains("ORD"), "Blinkit").otherwise("Unknown").alias("merchant")
     begun, taken = F.when(adopted, F.col("o")), F.when(F.col("outcome").isin("adopted", "renamed"), F.col("o"))
-    return (files.groupBy("order_id").agg(
+    several = (files.where("not alone").withColumn("merchant", merchant).groupBy("order_id").agg(
         F.min_by("account_id", begun).alias("account_id"), F.max_by("sha256", begun).alias("sha256"),
-        F.max_by("filename", taken).alias("filename"),
-        F.min_by(F.when(F.col("filename").contains("ORD"), "Blinkit").otherwise("Unknown"), begun).alias("merchant"),
+        F.max_by("filename", taken).alias("filename"), F.min_by("merchant", begun).alias("merchant"),
         F.max(adopted).alias("new")).where("new").drop("new"))
+    return several.unionByName(files.where(F.col("alone") & adopted).select(
+        "order_id", "account_id", "sha256", "filename", merchant))
 
 
 def reconcile(files: DataFrame, ledger: DataFrame, now: dt.datetime,
@@ -123,7 +132,8 @@ def reconcile(files: DataFrame, ledger: DataFrame, now: dt.datetime,
         "*", F.when(tracked, "tracked").otherwise("renamed").alias("outcome"),
         F.when(tracked, F.col("token")).otherwise(F.col("__target")).alias("order_id"))
     rest = follow_adoptions(f.where(~tracked & F.col("__target").isNull()))
-    f = known.unionByName(rest).checkpoint()
+    # Files of rows that the ledger has already take no part in new rows.
+    f = known.withColumn("alone", F.lit(True)).unionByName(rest).checkpoint()
 
     named = (f.where("outcome = 'renamed'").groupBy("order_id").agg(F.max_by("filename", "o").alias("n_filename")))
     now_ts = F.lit(now).cast("timestamp")

@@ -30,13 +30,15 @@ def rebuild_ledger(t: Tables, out: str, as_of: dt.date = AS_OF, now: dt.datetime
              .withColumn("o", F.struct("zone_rank", "filename", "account_id")).checkpoint())
     adopted = store.write_table(adopted_rows(follow_adoptions(files)), f"{out}/adopted")
 
-    parsed = parse_invoices(documents(t.invoice_pages, adopted), as_of).where("total is not null and error is null")
-    rows = adopted.join(parsed.select("sha256", F.col("merchant").alias("seller"), "date", F.col("total").alias("pdf_amount"),
-                                      "currency"), "sha256", "left")
-    readable = F.col("pdf_amount").isNotNull()
-    rows = store.write_table(ledger_rows(rows.select(
-        "order_id", "account_id", "sha256", "filename", F.coalesce("seller", "merchant").alias("merchant"), "date", "pdf_amount",
-        "currency", F.lit(FALLBACK_TYPE).alias("receipt_type"), F.when(readable, "parsed").otherwise("fetched").alias("status")),
+    # Unreadable invoices are told apart after the join: a filter on the parsed columns would
+    # be moved below the scans of the text and repeat them for each column that it names.
+    parsed = parse_invoices(documents(t.invoice_pages, adopted), as_of).select(
+        "sha256", F.col("merchant").alias("seller"), "date", "total", "currency", "error")
+    readable = F.col("total").isNotNull() & F.col("error").isNull()
+    rows = store.write_table(ledger_rows(adopted.join(parsed, "sha256", "left").select(
+        "order_id", "account_id", "sha256", "filename", F.when(readable, F.col("seller")).otherwise(F.col("merchant")).alias("merchant"),
+        *(F.when(readable, F.col(c)).alias(name) for c, name in (("date", "date"), ("total", "pdf_amount"), ("currency", "currency"))),
+        F.lit(FALLBACK_TYPE).alias("receipt_type"), F.when(readable, "parsed").otherwise("fetched").alias("status")),
         now), f"{out}/parsed")
     decided = verify_auto(rows, t.expense_policy, as_of).select(*rows.columns)
     return store.write_table(decided.unionByName(rows.where("status = 'fetched'")), f"{out}/ledger")

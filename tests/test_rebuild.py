@@ -96,3 +96,12 @@ def test_rebuilt_ledger(spark, folder):
                 ("verified", snacks.exact_max, "pdf+capped") if x > snacks.exact_max else ("verified", x, "pdf"))
         assert (r.status, r.chosen_amount, r.amount_source) == want
     assert {r.status for r in got.values()} == {"fetched", "verified", "needs_approval"}
+
+
+def test_each_invoice_text_is_scanned_once(spark, tmp_path, monkeypatch):
+    plans = []
+    write = rebuild.store.write_table
+    monkeypatch.setattr(rebuild.store, "write_table", lambda df, path: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or write(df, path))
+    rebuild.rebuild_ledger(Tables(spark, sf("sf0.001")), str(tmp_path / "run"))
+    assert max(plan.count("incl|only|paid") for plan in plans) == 1
