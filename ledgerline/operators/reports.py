@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.sequence import number_rows
+from ..functions.split import split_repeated
 from ..functions.text import money_text, or_default
 from ..sources.tables import LEDGER_COLUMNS
 from .files import locate_files
@@ -84,10 +85,11 @@ def export_lines(ledger: DataFrame, files: DataFrame, location: str,
 
 
 def mark_drafted(ledger: DataFrame, exported: DataFrame, now: dt.datetime) -> DataFrame:
-    """The ledger with exported rows set to ``drafted`` and ``updated_at = now``."""
+    """The ledger with exported rows, which are verified ones, set to ``drafted`` and ``updated_at = now``."""
     ids = exported.select("order_id", F.lit(True).alias("__exported")).distinct()
     hit = F.coalesce(F.col("__exported"), F.lit(False))
-    return (ledger.join(ids, "order_id", "left")
+    verified, others = split_repeated(ledger, "order_id", also=F.col("status") == "verified")
+    return (verified.join(ids, "order_id", "left").unionByName(others, allowMissingColumns=True)
             .withColumn("status", F.when(hit, F.lit("drafted")).otherwise(F.col("status")))
             .withColumn("updated_at", F.when(hit, F.lit(now).cast("timestamp"))
                         .otherwise(F.col("updated_at")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.split import split_repeated
 from ..operators import reviews as R
 from ..operators import verify as V
 from ..session import scratch_dir
@@ -78,14 +79,14 @@ def resolve_reviewed_job(spark: SparkSession, root: str) -> DataFrame:
 def next_ledger(ledger: DataFrame, decided: DataFrame, now=NOW) -> DataFrame:
     """The ledger with decided rows replaced; decided rows get ``updated_at = now``.
 
-    ``decided`` carries full ledger rows keyed by order_id. The ledger side is
-    joined by key, so the plan is one shuffle on order_id (or a broadcast when
-    the decided side is small).
+    ``decided`` carries full rows, keyed by order_id, of what is parsed in
+    ``ledger``. Only the parsed rows, and rows that share an id, are joined with it.
     """
     changed = decided.filter(F.col("status") != "parsed").select(
         *[F.col(c) for c in LEDGER_COLUMNS if c != "updated_at"],
         F.lit(now).cast("timestamp").alias("updated_at"))
-    kept = ledger.join(changed.select("order_id"), "order_id", "left_anti")
+    parsed, others = split_repeated(ledger, "order_id", also=F.col("status") == "parsed")
+    kept = parsed.join(changed.select("order_id"), "order_id", "left_anti").unionByName(others)
     return kept.select(*LEDGER_COLUMNS).unionByName(changed.select(*LEDGER_COLUMNS))
 
 
