stage_summary: take a file's hash from its lookup, not from a second join

Symptom: stage_summary shuffled over four times the size of its input tables, part of it the same stored files again and again.
Evidence: Parsing looked up each pending receipt's file and then joined all files by path twice, only to get its hash. The check for taken names was shuffled once to remove repeats and again to be joined, and each lookup sent a file's path twice.
Fix: locate_files returns further columns of the file it chose, so parsing needs no join by path. Taken names are made distinct by the columns that they are joined on. The best file is the least (zone, path), which holds the path once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 898 -> 844 s, shuffle 4.29 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 315 -> 554 MB; at 6 GB of input CPU 2976 -> 2922 s, shuffle 25.92 -> 17.91 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 7.37 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 424 -> 571 MB; with hot keys, at 1 GB of input CPU 977 -> 905 s, shuffle 4.28 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 316 -> 554 MB.

@@ -87,16 +87,15 @@ def _zone_rank(zones: list[str]) -> Column:
     return F.array_position(F.array(*[F.lit(z) for z in zones]), F.col("zone"))
 
 
-def locate_files(ledger: DataFrame, files: DataFrame, zones: list[str] = LOOKUP_ZONES) -> DataFrame:
-    """Each ledger row's file: the first zone in ``zones`` holding its name, else missing."""
+def locate_files(ledger: DataFrame, files: DataFrame, zones: list[str] = LOOKUP_ZONES, *more: str) -> DataFrame:
+    """Each ledger row's file: the first zone in ``zones`` holding its name, else missing; with its columns in ``more``."""
     best = (files.filter(F.col("zone").isin(*zones))
             .groupBy("account_id", "filename")
-            .agg(F.min_by(F.struct("zone", "path"),
-                          F.struct(_zone_rank(zones), F.col("path"))).alias("f")))
+            .agg(F.min(F.struct(_zone_rank(zones).alias("rank"), "path", "zone", *more)).alias("f")))
     rows = ledger.select("order_id", "account_id", blank_to_null("filename").alias("filename"))
     return (rows.join(best, ["account_id", "filename"], "left")
             .select("order_id", F.col("f.zone").alias("zone"), F.col("f.path").alias("path"),
-                    F.col("f").isNotNull().alias("found")))
+                    F.col("f").isNotNull().alias("found"), *(F.col("f")[c].alias(c) for c in more)))
 
 
 def find_missing_files(ledger: DataFrame, files: DataFrame,
@@ -186,8 +185,8 @@ def rename_verified(ledger: DataFrame, files: DataFrame, prefix: str = NAME_PREF
     target = canonical_name(F.col("order_id"), F.col("date"),
                             F.coalesce(F.col("order_time"), F.lit("0000")),
                             F.col("chosen_amount"), prefix)
-    taken = files.select("account_id", "zone", F.col("filename").alias("__target"),
-                         F.lit(True).alias("__taken")).distinct()
+    taken = (files.select("account_id", "zone", F.col("filename").alias("__target")).distinct()
+             .withColumn("__taken", F.lit(True)))
     rows = (rows.withColumn("__target", target)
             .join(taken, ["account_id", "zone", "__target"], "left"))
     name = F.col("filename")

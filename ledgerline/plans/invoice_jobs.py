@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.split import split_repeated
 from ..operators import invoices as I
-from ..operators.files import locate_files
+from ..operators.files import LOOKUP_ZONES, locate_files
 from ..session import scratch_dir
 from ..sources.tables import LEDGER_COLUMNS, Tables
 from . import store
@@ -61,8 +61,7 @@ def parse_pending(ledger: DataFrame, files: DataFrame, pages: DataFrame, as_of:
     no readable amount are ``failed``; both stay ``fetched`` unchanged.
     """
     fetched = ledger.filter(F.col("status") == "fetched")
-    located = locate_files(fetched, files).join(
-        files.select("path", F.col("sha256").alias("file_sha")), "path", "left")
+    located = locate_files(fetched, files, LOOKUP_ZONES, "sha256").withColumnRenamed("sha256", "file_sha")
     parsed = I.parse_invoices(documents(pages, located.select(F.col("file_sha").alias("sha256"))),
                               as_of)
     rows = (fetched.join(located.select("order_id", "found", "file_sha"), "order_id")

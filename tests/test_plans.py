@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_EVEN
 import pytest
 
 from conftest import rows_of, sf
+from ledgerline.operators.files import rename_verified
 from ledgerline.plans import batch, fetch_jobs, file_jobs, invoice_jobs
 from ledgerline.plans.params import AS_OF, NOW
 from ledgerline.sources.tables import Tables
@@ -106,3 +107,19 @@ def test_pending_invoices_cursors_and_stage_counts(spark, folder):
     assert rows_of(batch.stage_summary_job(spark, f.root)) == sorted(
         ((*k, counts[k]) for k in batch.STAGE_OUTCOMES), key=repr)
     assert AS_OF in {r[3] for r in parsed}
+
+
+def test_stored_files_are_shuffled_once_for_each_lookup(spark):
+    """As planned for tables too large to broadcast."""
+    t = Tables(spark, sf("sf0.001"))
+    files = file_jobs.inventory(t)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        outcomes, _ = invoice_jobs.parse_pending(t.ledger, files, t.invoice_pages)
+        parse, rename = (df._jdf.queryExecution().executedPlan().toString() for df in (outcomes, rename_verified(t.ledger, files)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # The hash comes with the located file, not from a second join by path.
+    assert "hashpartitioning(path#" not in parse
+    assert len(re.findall(r"hashpartitioning\([^)]*__target#", rename)) == 2
