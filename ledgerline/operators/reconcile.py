@@ -123,15 +123,18 @@ def reconcile(files: DataFrame, ledger: DataFrame, now: dt.datetime,
     work_dir(files.sparkSession)
     ids = ledger.select(F.col("order_id").alias("__id")).distinct()
     by_hash = (ledger.filter(F.col("sha256").isNotNull()).groupBy("sha256")
-               .agg(F.min_by("order_id", F.struct("created_at", "order_id")).alias("__target")))
-    f = (chosen_files(files, zones).withColumn("o", F.struct("account_id", "zone_rank", "filename"))
-         .join(ids, F.col("aid") == F.col("__id"), "left").withColumn("blocked", F.col("__id").isNotNull()).drop("__id")
-         .join(by_hash, "sha256", "left").checkpoint())
-    tracked = F.col("token").isNotNull() & F.col("blocked")
-    known = f.where(tracked | F.col("__target").isNotNull()).select(
-        "*", F.when(tracked, "tracked").otherwise("renamed").alias("outcome"),
-        F.when(tracked, F.col("token")).otherwise(F.col("__target")).alias("order_id"))
-    rest = follow_adoptions(f.where(~tracked & F.col("__target").isNull()))
+               .agg(F.min(F.struct("created_at", "order_id")).alias("first"))
+               .select("sha256", F.col("first.order_id").alias("__target")))
+    f = (chosen_files(files, zones).join(ids, F.col("aid") == F.col("__id"), "left")
+         .withColumn("blocked", F.col("__id").isNotNull()).drop("__id").checkpoint())
+    by_token = F.col("token").isNotNull() & F.col("blocked")
+    tracked = f.where(by_token).select("path", F.lit("tracked").alias("outcome"), F.col("token").alias("order_id"))
+    # Most files are tracked by their token, so only the others are looked up by their content.
+    f = (f.where(~by_token).join(by_hash, "sha256", "left")
+         .withColumn("o", F.struct("account_id", "zone_rank", "filename")).checkpoint())
+    known = f.where(F.col("__target").isNotNull()).select(
+        "*", F.lit("renamed").alias("outcome"), F.col("__target").alias("order_id"))
+    rest = follow_adoptions(f.where(F.col("__target").isNull()))
     # Files of rows that the ledger has already take no part in new rows.
     f = known.withColumn("alone", F.lit(True)).unionByName(rest).checkpoint()
 
@@ -143,4 +146,4 @@ def reconcile(files: DataFrame, ledger: DataFrame, now: dt.datetime,
         else F.when(hit_row, now_ts).otherwise(F.col(c)).alias(c) if c == "updated_at"
         else F.col(c) for c in LEDGER_COLUMNS])
     new = adopted_rows(f).withColumn("status", F.lit("fetched"))
-    return f.select("path", "outcome", "order_id"), old.unionByName(ledger_rows(new, now))
+    return tracked.unionByName(f.select("path", "outcome", "order_id")), old.unionByName(ledger_rows(new, now))

@@ -7,7 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import sf
+from ledgerline.operators.reconcile import reconcile
 from ledgerline.plans import file_jobs as FJ
+from ledgerline.plans.params import NOW
+from ledgerline.sources.tables import Tables, ledger_rows
 
 ZONES = ["inbox", "processed", "failed"]
 
@@ -64,3 +67,37 @@ def test_outcomes_match_sequential_walk(spark, folder):
     want = brute_force(root)
     got = {r.path: (r.outcome, r.order_id) for r in FJ.reconcile_files_job(spark, root).collect()}
     assert got == want
+
+
+def test_files_tracked_by_token_are_not_looked_up_by_content(spark, monkeypatch):
+    t = Tables(spark, sf("sf0.001"))
+    kind, looked_up = type(t.ledger), set()
+    checkpoint = kind.checkpoint
+
+    def watched(df, *args):
+        kept = checkpoint(df, *args)
+        if "__target" in kept.columns and "outcome" not in kept.columns:
+            looked_up.update(r.path for r in kept.select("path").collect())
+        return kept
+
+    monkeypatch.setattr(kind, "checkpoint", watched)
+    outcomes, _ = reconcile(FJ.inventory(t), t.ledger, NOW)
+    by_token = {r.path for r in outcomes.collect() if r.outcome == "tracked" and r.order_id.startswith("ORD")}
+    assert by_token and looked_up and not by_token & looked_up
+
+
+def test_null_and_repeated_values(spark):
+    """Files without a readable name or hash, and ledger rows that share a hash or have none."""
+    files = spark.createDataFrame(
+        [("/1/inbox/ORD11_a.pdf", 1, "inbox", "ORD11_a.pdf", "h1"), ("/1/inbox/b.pdf", 1, "inbox", "b.pdf", "h2"),
+         ("/1/failed/b.pdf", 1, "failed", "b.pdf", "h2"), ("/2/inbox/c.pdf", 2, "inbox", "c.pdf", None),
+         ("/2/inbox/%", 2, "inbox", None, "h3"), ("/2/inbox/ORD12.pdf", 2, "inbox", "ORD12.pdf", "h2")],
+        "path string, account_id long, zone string, filename string, sha256 string")
+    ledger = ledger_rows(spark.createDataFrame(
+        [("ORD11", "h9"), ("ORD30", "h2"), ("ORD20", "h2"), ("ORD40", None)], "order_id string, sha256 string"), NOW)
+    outcomes, after = reconcile(files, ledger, NOW)
+    assert {r.path: (r.outcome, r.order_id) for r in outcomes.collect()} == {
+        "/1/inbox/ORD11_a.pdf": ("tracked", "ORD11"), "/1/failed/b.pdf": ("renamed", "ORD20"), "/2/inbox/c.pdf": ("adopted", None),
+        "/2/inbox/%": ("adopted", "manual_h3"), "/2/inbox/ORD12.pdf": ("renamed", "ORD20")}
+    names = {r.order_id: r.filename for r in after.collect()}
+    assert names["ORD20"] == "ORD12.pdf" and names["ORD30"] is names["ORD11"] is names["ORD40"] is None
