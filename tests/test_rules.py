@@ -38,6 +38,19 @@ def test_known_download_does_not_hide_its_neighbour(spark):
     assert [r.order_id for r in C.drop_known_orders(table, known).collect()] == ["ORD22222222"]
 
 
+def test_downloads_with_missing_or_repeated_values(spark):
+    columns = "capture_id long, position int, order_id string, filename string, sha256 string, extracted_id string"
+    rows = [(1, 0, "ORD1", None, "h1", None), (1, 0, "ORD1", None, "h1", None), (2, 0, "ORD2", "b.pdf", None, "x-2"),
+            (3, 0, "ORD3", "c.pdf", "h3", "x-3"), (4, 1, "ORD4", None, None, None), (4, 0, "ORD4", "d.pdf", "h4", None),
+            (5, 0, "ORD5", "e.pdf", "h5", None)]
+    known = spark.createDataFrame([("x-2",), ("c.pdf",), ("ORD5",), (None,)], "identifier string")
+    new = C.drop_known_orders(spark.createDataFrame(rows, columns), known)
+    assert sorted(tuple(r) for r in new.collect()) == [(1, 0, "ORD1", None, "h1"), (4, 0, "ORD4", "d.pdf", "h4")]
+    # Each lookup gets the rows that the one before has left, and no row is copied for each of its values.
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftAnti") == 3 and "explode" not in plan
+
+
 def test_every_new_download_is_loaded(spark, tmp_path):
     """Without a cutoff, each unknown download with a file ends up in the ledger."""
     t = Tables(spark, sf("sf0.01"))
